@@ -143,12 +143,12 @@ ranked AS (
 
 _NAMES_CTE = """
 names AS (
-  SELECT d.driver_number,
-         arg_min(d.full_name, (s.date_start, d.session_key)) AS full_name,
-         arg_min(d.name_acronym, (s.date_start, d.session_key)) AS name_acronym,
-         arg_min(d.team_name, (s.date_start, d.session_key)) AS team_name
-  FROM drivers d JOIN sessions s ON s.session_key = d.session_key
-  GROUP BY d.driver_number)"""
+  SELECT driver_number, full_name, name_acronym, team_name FROM (
+    SELECT d.driver_number, d.full_name, d.name_acronym, d.team_name,
+           row_number() OVER (PARTITION BY d.driver_number
+                              ORDER BY s.date_start, d.session_key) AS rn
+    FROM drivers d JOIN sessions s ON s.session_key = d.session_key)
+  WHERE rn = 1)"""
 
 TOP_K_SQL = f"""
 WITH {_RACE_FINAL_CTE}

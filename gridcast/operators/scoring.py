@@ -264,11 +264,13 @@ WITH {_WEEKEND_CTES.strip()},
 sc AS (SELECT *, 0.35 * norm_quali + 0.25 * norm_lap + 0.20 * norm_avg_pos
                  + 0.20 * norm_quality AS score FROM comp),
 names AS (
-  SELECT d.driver_number, arg_min(d.full_name, (s.date_start, d.session_key)) AS full_name,
-         arg_min(d.team_name, (s.date_start, d.session_key)) AS team_name
-  FROM drivers d JOIN sessions s ON s.session_key = d.session_key
-  WHERE d.driver_number IN (SELECT driver_number FROM positions)
-  GROUP BY d.driver_number)
+  SELECT driver_number, full_name, team_name FROM (
+    SELECT d.driver_number, d.full_name, d.team_name,
+           row_number() OVER (PARTITION BY d.driver_number
+                              ORDER BY s.date_start, d.session_key) AS rn
+    FROM drivers d JOIN sessions s ON s.session_key = d.session_key
+    WHERE d.driver_number IN (SELECT driver_number FROM positions))
+  WHERE rn = 1)
 SELECT sc.meeting_key, sc.driver_number, sc.grid, sc.best_lap, sc.season_mean, sc.quality,
        sc.score,
        CAST(row_number() OVER (PARTITION BY sc.meeting_key
