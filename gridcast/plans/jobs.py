@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import clean, features, results, scoring, season, sessions
+from gridcast.operators import (clean, evaluate, features, profile, results, scoring, season,
+                                sessions, weekend)
 from gridcast.sources.tables import load
 
 
@@ -237,3 +238,161 @@ def _pace_scores(t) -> DataFrame:
     pace = features.lap_features(t.laps).select(
         "session_key", "driver_number", F.col("avg_lap_time").alias("score"))
     return entrants.join(pace, ["session_key", "driver_number"], "left")
+
+
+# --- weekend inputs -------------------------------------------------------------------
+
+def weekend_entrants(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers taking part in each meeting."""
+    t = load(spark, root)
+    return weekend.weekend_entrants(t.sessions, t.laps, t.positions)
+
+
+def weekend_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Practice, qualifying and sprint pace per driver and meeting."""
+    t = load(spark, root)
+    return weekend.weekend_pace(t.sessions, t.laps)
+
+
+def practice_quali_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Practice and qualifying pace by exact session type."""
+    t = load(spark, root)
+    return weekend.practice_quali_pace(t.sessions, t.laps)
+
+
+def best_grid_position(spark: SparkSession, root: str) -> DataFrame:
+    """Best position held in any qualifying session of the meeting."""
+    t = load(spark, root)
+    return weekend.best_grid_position(t.sessions, t.positions)
+
+
+def weekend_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weather per meeting."""
+    return weekend.weekend_weather(load(spark, root).weather)
+
+
+def pooled_weekend_features(spark: SparkSession, root: str) -> DataFrame:
+    """One pooled forecast row per driver of every meeting."""
+    t = load(spark, root)
+    return weekend.pooled_weekend_features(t.sessions, t.laps, t.positions, t.weather,
+                                           t.pit_stops)
+
+
+def recent_form(spark: SparkSession, root: str) -> DataFrame:
+    """Recent form of each weekend entrant before the meeting."""
+    t = load(spark, root)
+    fm = _features(t)
+    entrants = weekend.weekend_entrants(t.sessions, t.laps, t.positions)
+    return weekend.recent_form(fm, t.sessions, entrants)
+
+
+def recent_feature_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every feature over each driver's five latest feature rows."""
+    t = load(spark, root)
+    return weekend.recent_feature_means(_features(t), t.sessions)
+
+
+def forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast row per weekend entrant of every meeting."""
+    t = load(spark, root)
+    return weekend.forecast_inputs(t.sessions, t.drivers, t.laps, t.positions, t.weather,
+                                   _features(t))
+
+
+def align_features(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows projected onto the 31 model features."""
+    return weekend.align_features(forecast_inputs(spark, root))
+
+
+def _features(t) -> DataFrame:
+    return features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
+                                   t.pit_stops)
+
+
+# --- evaluation of the grid baseline ------------------------------------------------------
+
+def _baseline(t) -> DataFrame:
+    return evaluate.grid_baseline(t.sessions, t.drivers, t.positions, t.laps)
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, RMSE and R^2 of the grid baseline."""
+    return evaluate.regression_metrics(_baseline(load(spark, root)))
+
+
+def top_k_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Top-3 overlap of the grid baseline per race and on average."""
+    return evaluate.top_k_accuracy(_baseline(load(spark, root)))
+
+
+def winner_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the pole sitter won, per race and on average."""
+    return evaluate.winner_accuracy(_baseline(load(spark, root)))
+
+
+def podium_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Podium overlap of the grid baseline per race and on average."""
+    return evaluate.podium_precision(_baseline(load(spark, root)))
+
+
+def compare_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Per race: rows, MAE and podium hits of the grid baseline."""
+    return evaluate.compare_predictions(_baseline(load(spark, root)))
+
+
+def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the grid baseline's predictions and errors."""
+    return evaluate.prediction_summary(_baseline(load(spark, root)))
+
+
+# --- profiling ------------------------------------------------------------------------------
+
+def _described(t) -> dict:
+    return {"laps": t.laps, "weather": t.weather, "pit_stops": t.pit_stops}
+
+
+def _all_tables(t) -> dict:
+    return {n: getattr(t, n) for n in ("sessions", "drivers", "laps", "positions", "weather",
+                                       "pit_stops", "intervals")}
+
+
+def describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Exact summaries of lap, sector, weather and pit measures."""
+    return profile.describe_columns(_described(load(spark, root)))
+
+
+def approx_describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The same summaries with approximate quartiles, for very large inputs."""
+    return profile.approx_describe_columns(_described(load(spark, root)))
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per session type, most frequent first."""
+    return profile.value_counts(load(spark, root).sessions, "session_type", "sessions")
+
+
+def histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of lap times."""
+    return profile.histogram(load(spark, root).laps, "lap_duration", bins)
+
+
+def box_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot figures of lap and pit durations."""
+    t = load(spark, root)
+    return profile.box_summary({"lap_duration": t.laps, "pit_duration": t.pit_stops})
+
+
+def missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts and shares per column, five worst per table."""
+    return profile.missing_values(_all_tables(load(spark, root)))
+
+
+def dataset_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct sessions and drivers per table."""
+    return profile.dataset_counts(_all_tables(load(spark, root)))
+
+
+def busiest_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The drivers with the most laps and the most pit stops."""
+    t = load(spark, root)
+    return profile.busiest_drivers({"laps": t.laps, "pit_stops": t.pit_stops}, k)
