@@ -34,56 +34,30 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(k, df.schema[k].dataType, True) for k in keys]
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Sequence[float], bins: int = BINS,
-                    collect_limit: int = COLLECT_LIMIT) -> DataFrame:
-    """Per group of ``keys``: n (non-null count) and one column ``q<i>`` per
-    probability, the exact linearly interpolated quantile of ``value``
-    (null for an empty group). Groups with no non-null value are absent."""
-    spark: SparkSession = df.sparkSession
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi")).collect()
-
-    # One target per (group, rank) that some quantile needs.
-    groups = []
-    targets: dict[tuple, dict] = {}
-    for row in stats:
-        key = tuple(row[k] for k in keys)
-        n = row["_n"]
-        plan = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_rank = int(math.floor(pos))
-            frac = pos - lo_rank
-            hi_rank = min(lo_rank + 1, n - 1)
-            plan.append((lo_rank, hi_rank, frac))
-            for r in (lo_rank, hi_rank):
-                targets.setdefault((key, r), {"a": row["_lo"], "b": row["_hi"], "below": 0,
-                                              "cnt": n, "value": None})
-        groups.append((key, n, plan))
-
+def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
+            targets: dict[tuple, dict], bins: int, collect_limit: int) -> None:
+    """Fill targets[(key, rank)]["value"] with the rank-th smallest ``_v`` of
+    the key's group. Each target starts with its group's value range in
+    "a", "b" and its size in "cnt"."""
+    spark: SparkSession = vals.sparkSession
     tids = {tk: i for i, tk in enumerate(targets)}
-    key_fields = _key_fields(df, keys)
     tschema = T.StructType([T.StructField("_tid", T.LongType()), *key_fields,
                             T.StructField("_a", T.DoubleType()),
                             T.StructField("_b", T.DoubleType())])
+    for st in targets.values():
+        st.setdefault("below", 0)
+        st.setdefault("value", None)
 
     def settle() -> None:
-        for (_, rank), st in targets.items():
+        for st in targets.values():
             if st["value"] is None and st["a"] == st["b"]:
                 st["value"] = st["a"]
 
-    def target_frame(items) -> DataFrame:
-        rows = [(tids[tk], *tk[0], st["a"], st["b"]) for tk, st in items]
-        return F.broadcast(spark.createDataFrame(rows, tschema))
-
     def in_range(items) -> DataFrame:
-        tf = target_frame(items)
-        return (vals.join(tf, keys)
-                .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))))
+        rows = [(tids[tk], *tk[0], st["a"], st["b"]) for tk, st in items]
+        tf = F.broadcast(spark.createDataFrame(rows, tschema))
+        joined = vals.join(tf, keys) if keys else vals.crossJoin(tf)
+        return joined.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
 
     settle()
     for _ in range(MAX_PASSES):
@@ -118,6 +92,56 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
             values = sorted(got.get(tids[tk], []))
             st["value"] = values[tk[1] - st["below"]]
 
+
+def _values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return df.select(*keys, F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+
+
+def order_statistics(df: DataFrame, value: str, ranks: Sequence[int],
+                     bins: int = BINS, collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
+    """The rank-th smallest non-null value (0-based) of a column, for each
+    rank; ranks outside 0..n-1 are left out."""
+    vals = _values(df, [], value)
+    st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
+                  F.max("_v").alias("hi")).first()
+    n = st["n"]
+    targets = {((), r): {"a": st["lo"], "b": st["hi"], "cnt": n}
+               for r in set(ranks) if 0 <= r < n}
+    _select(vals, [], [], targets, bins, collect_limit)
+    return {tk[1]: s["value"] for tk, s in targets.items()}
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                    probs: Sequence[float], bins: int = BINS,
+                    collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+    """Per group of ``keys``: n (non-null count) and one column ``q<i>`` per
+    probability, the exact linearly interpolated quantile of ``value``.
+    Groups with no non-null value are absent."""
+    spark: SparkSession = df.sparkSession
+    keys = list(keys)
+    vals = _values(df, keys, value)
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                    F.max("_v").alias("_hi")).collect()
+    groups = []
+    targets: dict[tuple, dict] = {}
+    for row in stats:
+        key = tuple(row[k] for k in keys)
+        n = row["_n"]
+        plan = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo_rank = int(math.floor(pos))
+            frac = pos - lo_rank
+            hi_rank = min(lo_rank + 1, n - 1)
+            plan.append((lo_rank, hi_rank, frac))
+            for r in (lo_rank, hi_rank):
+                targets.setdefault((key, r), {"a": row["_lo"], "b": row["_hi"], "cnt": n})
+        groups.append((key, n, plan))
+
+    key_fields = _key_fields(df, keys)
+    _select(vals, keys, key_fields, targets, bins, collect_limit)
+
     out_fields = [*key_fields, T.StructField("n", T.LongType())] + [
         T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))]
     rows = []

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import (clean, evaluate, features, profile, results, scoring, season,
-                                sessions, weekend)
+from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
+                                season, sessions, weekend)
+from gridcast.schemas import FEATURES
+from gridcast.session import materialize, work_dir
 from gridcast.sources.tables import load
 
 
@@ -305,8 +307,12 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(t) -> DataFrame:
-    return features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
-                                   t.pit_stops)
+    """The feature table, stored once in the shared folder and read back."""
+    if "_stored_features" not in t.__dict__:
+        fm = features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
+                                     t.pit_stops)
+        t.__dict__["_stored_features"] = materialize(fm, "features")
+    return t.__dict__["_stored_features"]
 
 
 # --- evaluation of the grid baseline ------------------------------------------------------
@@ -396,3 +402,156 @@ def busiest_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The drivers with the most laps and the most pit stops."""
     t = load(spark, root)
     return profile.busiest_drivers({"laps": t.laps, "pit_stops": t.pit_stops}, k)
+
+
+# --- models -----------------------------------------------------------------------------------
+
+# Boosting rounds of the registered model jobs. The library default is 300;
+# rounds run one after another, so the jobs that retrain on every call use
+# fewer. Pass a model of your own to train_position_model for the full fit.
+JOB_ROUNDS = 25
+
+
+def _job_settings(model_type: str = "boosted_trees") -> ml.TrainSettings:
+    model = ml.BoostedTrees(rounds=JOB_ROUNDS) if model_type == "boosted_trees" else None
+    return ml.TrainSettings(model_type=model_type, model=model)
+
+
+def _split_rows(t) -> DataFrame:
+    """Labelled feature rows with their holdout split."""
+    rows = ml.labelled(_features(t))
+    split = ml.holdout_split(rows, t.sessions)
+    return rows.join(split, ["session_key", "driver_number"])
+
+
+def _scaled(t, scaler: str = "standard") -> DataFrame:
+    """Labelled rows filled with training medians and scaled with training
+    statistics, with their split."""
+    rows = _split_rows(t)
+    filled = ml.prepare_training(rows.drop("split"),
+                                 fit_rows=rows.where(F.col("split") == "train"))
+    filled = filled.join(rows.select("session_key", "driver_number", "split"),
+                         ["session_key", "driver_number"])
+    return ml.scale_features(filled, scaler)
+
+
+def prepare_training(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled feature rows with nulls set to exact feature medians."""
+    return ml.prepare_training(_features(load(spark, root)))
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train/test split of the labelled feature rows, latest rows as test."""
+    t = load(spark, root)
+    return ml.holdout_split(ml.prepare_training(_features(t)), t.sessions)
+
+
+def scale_features(spark: SparkSession, root: str, scaler: str = "standard") -> DataFrame:
+    """The 31 features scaled with training-split statistics."""
+    scaled = _scaled(load(spark, root), scaler)
+    return scaled.select("session_key", "driver_number", "split", *FEATURES)
+
+
+def _fit_and_score_test(t, model) -> DataFrame:
+    scaled = _scaled(t)
+    train = scaled.where(F.col("split") == "train")
+    data = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
+                              handleInvalid="keep").transform(train).withColumn(
+        "label", F.col("final_position").cast("double"))
+    fitted = model.estimator().fit(data)
+    test = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
+                              handleInvalid="keep").transform(
+        scaled.where(F.col("split") == "test"))
+    return fitted.transform(test).select("session_key", "driver_number", "predicted_position")
+
+
+def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest predictions for the test rows."""
+    return _fit_and_score_test(load(spark, root), ml.RandomForest())
+
+
+def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted-tree predictions for the test rows (JOB_ROUNDS rounds)."""
+    return _fit_and_score_test(load(spark, root), ml.BoostedTrees(rounds=JOB_ROUNDS))
+
+
+def train_position_model(spark: SparkSession, root: str,
+                         settings: ml.TrainSettings | None = None,
+                         bundle_path: str | None = None) -> DataFrame:
+    """Train on the feature table, save the bundle, report split metrics."""
+    t = load(spark, root)
+    trained = ml.train_bundle(_features(t), t.sessions, settings or _job_settings())
+    ml.save_bundle(trained.pipeline, bundle_path or work_dir(spark, "bundle"))
+    return trained.metrics
+
+
+def feature_importance(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
+    """Feature importances of the trained model, largest first."""
+    t = load(spark, root)
+    trained = ml.train_bundle(_features(t), t.sessions, _job_settings())
+    return spark.createDataFrame(ml.importances(trained.pipeline, top_n),
+                                 "rank int, feature string, importance double")
+
+
+def predict_races(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Every race of the feature table scored by the bundle (trained here
+    when no saved bundle is given), ranked, with errors and names."""
+    t = load(spark, root)
+    fm = _features(t)
+    if bundle_path is None:
+        pipeline = ml.train_bundle(fm, t.sessions, _job_settings()).pipeline
+    else:
+        pipeline = ml.load_bundle(bundle_path)
+    return _positions_report(t, ml.score(pipeline, fm))
+
+
+def predict_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows scored by career mean finish, as positions with errors."""
+    t = load(spark, root)
+    fm = _features(t).withColumn("predicted_position", F.col("avg_finish_position"))
+    out = _positions_report(t, fm)
+    return out.drop("predicted_rank")
+
+
+def _positions_report(t, scored: DataFrame) -> DataFrame:
+    names = results.attach_drivers(t.positions, t.drivers, t.sessions).select(
+        "driver_number", "full_name", "name_acronym", "team_name")
+    pos = ml.rank_in_field(ml.predicted_positions(scored))
+    return pos.join(names, "driver_number", "left").select(
+        "session_key", "driver_number", "predicted_position", "predicted_position_int",
+        "predicted_rank", "actual_position", "error", "full_name", "name_acronym", "team_name")
+
+
+def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Every meeting's field ranked from weekend features, recent form and
+    the trained bundle: forecast rows aligned to the model features, scored
+    through the whole bundle."""
+    t = load(spark, root)
+    fm = _features(t)
+    if bundle_path is None:
+        pipeline = ml.train_bundle(fm, t.sessions, _job_settings()).pipeline
+    else:
+        pipeline = ml.load_bundle(bundle_path)
+    inputs = weekend.forecast_inputs(t.sessions, t.drivers, t.laps, t.positions, t.weather, fm)
+    aligned = weekend.align_features(inputs)
+    scored = ml.score(pipeline, aligned)
+    ranked = ml.rank_in_field(scored, part="meeting_key")
+    names = inputs.select("meeting_key", "driver_number", "full_name", "team_name")
+    p = F.col("predicted_position")
+    return ranked.join(names, ["meeting_key", "driver_number"], "left").select(
+        "meeting_key", "driver_number", "predicted_position",
+        F.least(F.greatest(F.bround(p, 0), F.lit(1.0)), F.lit(20.0)).cast("int")
+        .alias("predicted_position_int"),
+        "predicted_rank", "full_name", "team_name", "zero_filled")
+
+
+def feature_matrix(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Build the feature table, store it (``out_path`` or a new folder in the
+    shared root, replacing what is there) and return the stored table."""
+    t = load(spark, root)
+    fm = features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
+                                 t.pit_stops)
+    if out_path is None:
+        return materialize(fm, "features")
+    fm.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -13,14 +13,17 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "gridcast",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, no web UI."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, no web UI.
+    In local mode the driver is the only JVM, so its heap is the memory."""
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -57,3 +60,13 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/gridcast-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared root and read
+    it back: later jobs start from the stored table instead of recomputing
+    its lineage, and a lost executor recomputes from the files."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
