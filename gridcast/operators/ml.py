@@ -221,6 +221,17 @@ def scale_features(rows_with_split: DataFrame, scaler: str = "standard") -> Data
 
 # --- training and the bundle ----------------------------------------------------------------
 
+# Tree learners run several jobs per tree level over their cached input, so
+# the input is cut into partitions of about this many rows, not more.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """``df`` in ceil(rows / ROWS_PER_PARTITION) partitions."""
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+
+
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=[f + SCALED for f in FEATURES], outputCol="features",
                            handleInvalid="keep")
@@ -244,7 +255,7 @@ def build_bundle(train_rows: DataFrame, model, scaler: str = "standard") -> Pipe
     scale = SQLTransformer(statement=scale_statement(stats, ("*",), FILLED, SCALED))
     data = assembler().transform(scale.transform(filled)).withColumn(
         "label", F.col(LABEL).cast("double"))
-    fitted = model.estimator().fit(data)
+    fitted = model.estimator().fit(sized_for_training(data))
     return PipelineModel(stages=[fill, scale, assembler(), fitted])
 
 

@@ -409,7 +409,7 @@ def busiest_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 # Boosting rounds of the registered model jobs. The library default is 300;
 # rounds run one after another, so the jobs that retrain on every call use
 # fewer. Pass a model of your own to train_position_model for the full fit.
-JOB_ROUNDS = 25
+JOB_ROUNDS = 10
 
 
 def _job_settings(model_type: str = "boosted_trees") -> ml.TrainSettings:
@@ -458,7 +458,7 @@ def _fit_and_score_test(t, model) -> DataFrame:
     data = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
                               handleInvalid="keep").transform(train).withColumn(
         "label", F.col("final_position").cast("double"))
-    fitted = model.estimator().fit(data)
+    fitted = model.estimator().fit(ml.sized_for_training(data))
     test = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
                               handleInvalid="keep").transform(
         scaled.where(F.col("split") == "test"))
