@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 1024
-COLLECT_LIMIT = 50_000
+COLLECT_LIMIT = 4_096
 MAX_PASSES = 16
 
 
