@@ -44,8 +44,10 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
                   **filters) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the payload files under ``folder``: rows typed by
     the endpoint's schema and kept where every given filter equals its
-    value; rejects hold (file_name, record) of records that failed the
-    schema. A required filter left out, or an unknown one, is an error."""
+    value; rejects hold (file_name, record, first key) of records that
+    failed the schema (write or collect them whole: a query that reads only
+    the record field of raw files is refused by Spark). A required filter
+    left out, or an unknown one, is an error."""
     ep = ENDPOINTS[endpoint]
     missing = [f for f in ep.required if filters.get(f) is None]
     if missing:
@@ -65,8 +67,11 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
     for name, value in filters.items():
         if value is not None:
             rows = rows.where(F.col(name) == F.lit(value))
+    # Spark refuses a query on raw files that reads only the corrupt-record
+    # field, so the rejects also carry the session key (null if unreadable).
     rejects = raw.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_file").alias("file_name"), F.col(CORRUPT).alias("record"))
+        F.col("_file").alias("file_name"), F.col(CORRUPT).alias("record"),
+        F.col(schema.fieldNames()[0]))
     return rows.select(*schema.fieldNames()), rejects
 
 
