@@ -56,21 +56,24 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
     if unknown:
         raise ValueError(f"{endpoint}: unknown filter(s): {', '.join(unknown)}")
     schema = schemas.TABLES[ep.table]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (spark.read.schema(with_corrupt)
-           .option("multiLine", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("timestampFormat", TIMESTAMP_FORMAT)
-           .json(folder)
-           .withColumn("_file", F.col("_metadata.file_name")))
-    rows = raw.where(F.col(CORRUPT).isNull())
+
+    def reader(mode: str, fields):
+        return (spark.read.schema(T.StructType(fields)).option("multiLine", True)
+                .option("mode", mode).option("timestampFormat", TIMESTAMP_FORMAT))
+
+    # Good rows never reference the corrupt-record field, so any projection
+    # of them (a count included) is allowed; malformed records are dropped
+    # here and kept by the second read.
+    rows = reader("DROPMALFORMED", schema.fields).json(folder)
     for name, value in filters.items():
         if value is not None:
             rows = rows.where(F.col(name) == F.lit(value))
+    raw = (reader("PERMISSIVE", schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+           .option("columnNameOfCorruptRecord", CORRUPT).json(folder))
     # Spark refuses a query on raw files that reads only the corrupt-record
-    # field, so the rejects also carry the session key (null if unreadable).
+    # field, so the rejects also carry the first key (null if unreadable).
     rejects = raw.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_file").alias("file_name"), F.col(CORRUPT).alias("record"),
+        F.col("_metadata.file_name").alias("file_name"), F.col(CORRUPT).alias("record"),
         F.col(schema.fieldNames()[0]))
     return rows.select(*schema.fieldNames()), rejects
 
