@@ -72,14 +72,20 @@ def qualifying_rank(sessions: DataFrame, laps: DataFrame) -> DataFrame:
                        F.row_number().over(w).alias("qualifying_position"))
 
 
-def career_results(sessions: DataFrame, positions: DataFrame) -> DataFrame:
+def race_final_positions(sessions: DataFrame, positions: DataFrame) -> DataFrame:
+    """final_positions of the race-type sessions only."""
+    races = race_sessions(sessions).select(S)
+    return final_positions(positions.join(races, S, "left_semi"))
+
+
+def career_results(sessions: DataFrame, positions: DataFrame,
+                   race_finals: DataFrame | None = None) -> DataFrame:
     """(session, driver, start micros, position) of every race-type result:
     the position of the driver's latest row, when it is not null."""
-    races = race_sessions(sessions).select(S, F.col("date_start"))
-    fp = final_positions(positions.join(races.select(S), S, "left_semi"))
+    races = race_sessions(sessions).select(S, micros("date_start").alias("t"))
+    fp = race_finals if race_finals is not None else race_final_positions(sessions, positions)
     return (fp.where(F.col("last_position").isNotNull()).join(races, S)
-            .select(S, D, micros("date_start").alias("t"),
-                    F.col("last_position").alias("pos")))
+            .select(S, D, "t", F.col("last_position").alias("pos")))
 
 
 def _entrant_times(entrants: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -96,14 +102,15 @@ def _timeline(entrants: DataFrame, results: DataFrame, keys: list[str]) -> DataF
 
 
 def driver_history(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
-                   entrants: DataFrame | None = None) -> DataFrame:
+                   entrants: DataFrame | None = None,
+                   results: DataFrame | None = None) -> DataFrame:
     """Career form of each race entrant over strictly earlier results: mean,
     best, worst, population std, count, podium and win rates (count and
     rates 0 without history)."""
     if entrants is None:
         entrants = race_entrants(sessions, drivers, positions)
     ent = _entrant_times(entrants, sessions)
-    res = career_results(sessions, positions)
+    res = results if results is not None else career_results(sessions, positions)
     u = _timeline(ent, res, [D])
     w = Window.partitionBy(D).orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     p = F.col("pos")
@@ -129,7 +136,7 @@ def driver_history(sessions: DataFrame, drivers: DataFrame, positions: DataFrame
 
 
 def rolling_form(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
-                 entrants: DataFrame | None = None,
+                 entrants: DataFrame | None = None, results: DataFrame | None = None,
                  windows: tuple[int, ...] = ROLLING_WINDOWS) -> DataFrame:
     """Mean and trend (newest minus oldest) of each entrant's last N earlier
     results, for each N; null unless N exist.
@@ -141,7 +148,7 @@ def rolling_form(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
     if entrants is None:
         entrants = race_entrants(sessions, drivers, positions)
     ent = _entrant_times(entrants, sessions)
-    res = career_results(sessions, positions)
+    res = results if results is not None else career_results(sessions, positions)
     by_row = Window.partitionBy(D).orderBy("t", S)
     figs = []
     for n in windows:
@@ -165,7 +172,8 @@ def rolling_form(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
 
 
 def team_history(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
-                 entrants: DataFrame | None = None) -> DataFrame:
+                 entrants: DataFrame | None = None,
+                 results: DataFrame | None = None) -> DataFrame:
     """Form of each entrant's current team over strictly earlier results of
     whoever then drove for it: mean, population std, and the teammates' mean
     without the driver's own results. Unknown teams give nulls.
@@ -178,7 +186,8 @@ def team_history(sessions: DataFrame, drivers: DataFrame, positions: DataFrame,
         entrants = race_entrants(sessions, drivers, positions)
     roster = drivers.select(S, D, "team_name").dropDuplicates([S, D])
     ent = _entrant_times(entrants, sessions).join(roster, [S, D], "left")
-    res = career_results(sessions, positions).join(roster, [S, D]).where(
+    res = results if results is not None else career_results(sessions, positions)
+    res = res.join(roster, [S, D]).where(
         F.col("team_name").isNotNull())
     u = _timeline(ent.where(F.col("team_name").isNotNull()), res, ["team_name", D])
     wt = Window.partitionBy("team_name").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
@@ -211,8 +220,10 @@ def feature_matrix(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
     """Race entrants left-joined with the label and every feature part."""
     entrants = race_entrants(sessions, drivers, positions).select(S, D)
     races = race_sessions(sessions).select(S)
-    label = final_positions(positions.join(races, S, "left_semi")).select(
-        S, D, F.col("last_position").alias("final_position"))
+    # One aggregate of the position log serves the label and all history parts.
+    finals = race_final_positions(sessions, positions)
+    label = finals.select(S, D, F.col("last_position").alias("final_position"))
+    res = career_results(sessions, positions, finals)
     laps_r = laps.join(races, S, "left_semi")
     quali = (link_qualifying(sessions)
              .join(qualifying_rank(sessions, laps).withColumnRenamed(S, "qualifying_session_key"),
@@ -222,9 +233,9 @@ def feature_matrix(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
            .join(label, [S, D], "left")
            .join(lap_features(laps_r), [S, D], "left")
            .join(quali, [S, D], "left")
-           .join(driver_history(sessions, drivers, positions, entrants), [S, D], "left")
-           .join(rolling_form(sessions, drivers, positions, entrants), [S, D], "left")
-           .join(team_history(sessions, drivers, positions, entrants).drop("team_name"),
+           .join(driver_history(sessions, drivers, positions, entrants, res), [S, D], "left")
+           .join(rolling_form(sessions, drivers, positions, entrants, res), [S, D], "left")
+           .join(team_history(sessions, drivers, positions, entrants, res).drop("team_name"),
                  [S, D], "left")
            .join(weather_features(weather.join(races, S, "left_semi")), S, "left")
            .join(pit_features(pit_stops.join(races, S, "left_semi")), [S, D], "left"))

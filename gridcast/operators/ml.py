@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.quantiles import exact_quantiles, order_statistics
 from gridcast.operators import evaluate
+from gridcast.operators.features import FEATURE_MATRIX_SQL
 from gridcast.schemas import FEATURES, LABEL
 
 S, D = "session_key", "driver_number"
@@ -339,3 +340,83 @@ def rank_in_field(rows: DataFrame, part: str = S,
                   score_col: str = "predicted_position") -> DataFrame:
     w = Window.partitionBy(part).orderBy(F.col(score_col).asc_nulls_last(), D)
     return rows.withColumn("predicted_rank", F.row_number().over(w))
+
+
+def _feature_cte() -> str:
+    return f"fm AS ({FEATURE_MATRIX_SQL})"
+
+
+def _filled(fit_filter: str) -> str:
+    """Labelled rows with features filled by medians over the fit rows."""
+    meds = ", ".join(f"quantile_cont(CAST({f} AS DOUBLE), 0.5) AS m_{f}" for f in FEATURES)
+    cols = ", ".join(f"coalesce(CAST(l.{f} AS DOUBLE), m.m_{f}, 0.0) AS {f}" for f in FEATURES)
+    return f"""
+lab AS (SELECT * FROM fm WHERE final_position IS NOT NULL),
+m AS (SELECT {meds} FROM lab {fit_filter}),
+filled AS (SELECT l.session_key, l.driver_number, l.final_position, {cols}
+           FROM lab l CROSS JOIN m)"""
+
+
+PREPARE_TRAINING_SQL = f"""
+WITH {_feature_cte()},
+{_filled("").strip()}
+SELECT * FROM filled
+"""
+
+_SPLIT = """
+ordered AS (
+  SELECT l.session_key, l.driver_number,
+         row_number() OVER (ORDER BY s.date_start, l.session_key, l.driver_number) AS i,
+         count(*) OVER () AS n
+  FROM lab l JOIN sessions s USING (session_key)),
+split AS (SELECT session_key, driver_number,
+                 CASE WHEN i > n - ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split
+          FROM ordered)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {_feature_cte()},
+lab AS (SELECT * FROM fm WHERE final_position IS NOT NULL),
+{_SPLIT.strip()}
+SELECT * FROM split
+"""
+
+
+def _scale_sql() -> str:
+    fill = _filled("WHERE (session_key, driver_number) IN "
+                   "(SELECT (session_key, driver_number) FROM split WHERE split = 'train')")
+    stats = ", ".join(f"avg({f}) AS c_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)
+    cols = ", ".join(f"(f.{f} - st.c_{f}) / (CASE WHEN st.s_{f} IS NULL OR st.s_{f} = 0 "
+                     f"THEN 1.0 ELSE st.s_{f} END) AS {f}" for f in FEATURES)
+    return f"""
+WITH {_feature_cte()},
+lab0 AS (SELECT * FROM fm WHERE final_position IS NOT NULL),
+{_SPLIT.strip().replace("FROM lab l", "FROM lab0 l")},
+{fill.strip()},
+fs AS (SELECT f.*, sp.split FROM filled f JOIN split sp USING (session_key, driver_number)),
+st AS (SELECT {stats} FROM fs WHERE split = 'train')
+SELECT f.session_key, f.driver_number, f.split, {cols}
+FROM fs f CROSS JOIN st
+"""
+
+
+SCALE_FEATURES_SQL = _scale_sql()
+
+PREDICT_POSITIONS_SQL = f"""
+WITH {_feature_cte()},
+names AS (
+  SELECT driver_number, full_name, name_acronym, team_name FROM (
+    SELECT d.driver_number, d.full_name, d.name_acronym, d.team_name,
+           row_number() OVER (PARTITION BY d.driver_number
+                              ORDER BY s.date_start, d.session_key) AS rn
+    FROM drivers d JOIN sessions s ON s.session_key = d.session_key
+    WHERE d.driver_number IN (SELECT driver_number FROM positions))
+  WHERE rn = 1)
+SELECT fm.session_key, fm.driver_number, fm.avg_finish_position AS predicted_position,
+       CASE WHEN fm.avg_finish_position IS NOT NULL THEN
+         CAST(least(greatest(round_even(fm.avg_finish_position, 0), 1), 20) AS INTEGER) END
+         AS predicted_position_int,
+       fm.final_position AS actual_position,
+       fm.final_position - fm.avg_finish_position AS error,
+       n.full_name, n.name_acronym, n.team_name
+FROM fm LEFT JOIN names n USING (driver_number)
+"""

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.quantiles import column_quantiles, exact_quantiles
+from gridcast.functions.quantiles import exact_quantiles
+from gridcast.schemas import TABLES
 
 S, D = "session_key", "driver_number"
 
@@ -290,3 +291,27 @@ r AS (SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY rows D
              AS INTEGER) AS rank, driver_number, rows FROM c)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def _missing_sql() -> str:
+    parts = []
+    for t in ("sessions", "drivers", "laps", "positions", "weather", "pit_stops", "intervals"):
+        cols = TABLES[t].fieldNames()
+        names = ", ".join(f"'{c}'" for c in cols)
+        nulls = ", ".join(f"count(*) - count({c})" for c in cols)
+        parts.append(f"SELECT '{t}' AS table_name, unnest([{names}]) AS column_name, "
+                     f"unnest([{nulls}]) AS null_count, count(*) AS n FROM {t}")
+    union = "\n  UNION ALL ".join(parts)
+    return f"""
+WITH c AS (
+  {union}),
+nz AS (SELECT table_name, column_name, CAST(null_count AS BIGINT) AS null_count,
+              100.0 * null_count / n AS null_pct FROM c WHERE null_count > 0),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY table_name
+                                        ORDER BY null_count DESC, column_name) AS INTEGER) AS rank
+      FROM nz)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+
+MISSING_VALUES_SQL = _missing_sql()

@@ -10,9 +10,9 @@ import os
 import pytest
 
 from conftest import assert_same, sf_dir
-from gridcast.operators import (clean, evaluate, features, profile, results, scoring, season,
-                                sessions, weekend)
-from gridcast.plans import jobs
+from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
+                                season, sessions, weekend)
+from gridcast.plans import jobs, stages
 from gridcast.streaming import live
 
 PAIRS = [
@@ -69,6 +69,19 @@ PAIRS = [
     (jobs.box_summary, profile.BOX_SUMMARY_SQL),
     (jobs.dataset_counts, profile.DATASET_COUNTS_SQL),
     (jobs.busiest_drivers, profile.BUSIEST_DRIVERS_SQL),
+    (jobs.missing_values, profile.MISSING_VALUES_SQL),
+    (jobs.recent_form, weekend.RECENT_FORM_SQL),
+    (jobs.recent_feature_means, weekend.RECENT_FEATURE_MEANS_SQL),
+    (jobs.forecast_inputs, weekend.FORECAST_INPUTS_SQL),
+    (jobs.align_features, weekend.ALIGN_FEATURES_SQL),
+    (jobs.prepare_training, ml.PREPARE_TRAINING_SQL),
+    (jobs.holdout_split, ml.HOLDOUT_SPLIT_SQL),
+    (jobs.scale_features, ml.SCALE_FEATURES_SQL),
+    (jobs.predict_positions, ml.PREDICT_POSITIONS_SQL),
+    (stages.season_collection, stages.SEASON_COLLECTION_SQL),
+    (stages.raw_preprocessing, stages.RAW_PREPROCESSING_SQL),
+    (stages.scan_seasons, stages.SCAN_SEASONS_SQL),
+    (stages.calendar_weekend_forecast, stages.CALENDAR_WEEKEND_FORECAST_SQL),
 ]
 
 ROOTS = ["sf0.01", "odd"]
