@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,3 +163,75 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("v")) for c in columns]))
         .alias("x")).select(f"x.{name}", "x.v")
     return exact_quantiles(long, [name], "v", probs)
+
+
+GROUP_BINS = 64
+GROUP_COLLECT_LIMIT = 512
+
+
+def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float,
+                     name: str, bins: int = GROUP_BINS,
+                     collect_limit: int = GROUP_COLLECT_LIMIT) -> DataFrame:
+    """Per group of ``keys`` (groups with a non-null value): the exact
+    quantile ``p`` of ``value``, linearly interpolated, as column ``name``.
+
+    For very many groups at once, each of any size. Every step is a grouped
+    aggregate or a join on the group keys, so a hot group is split by
+    partial aggregation and AQE skew handling instead of landing in one
+    task: per group the two order statistics around p(n-1) are narrowed by
+    histogram passes until their value range holds at most
+    ``collect_limit`` values, and only then are those values gathered.
+    """
+    from gridcast.session import materialize
+
+    keys = list(keys)
+    tk = keys + ["_which"]
+    vals = _values(df, keys, value)
+    st = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"),
+                                 F.max("_v").alias("_b"))
+    pos = F.lit(float(p)) * (F.col("_n") - 1)
+    st = st.withColumns({"_klo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
+    st = st.withColumn("_khi", F.least(F.col("_klo") + 1, F.col("_n") - 1))
+    targets = st.select(*keys, F.explode(F.array(
+        F.struct(F.lit(0).alias("_which"), F.col("_klo").alias("_rank")),
+        F.struct(F.lit(1).alias("_which"), F.col("_khi").alias("_rank")))).alias("_t"),
+        "_a", "_b", F.col("_n").alias("_cnt"), F.lit(0).cast("long").alias("_below"))
+    targets = targets.select(*keys, "_t._which", "_t._rank", "_a", "_b", "_cnt", "_below")
+    targets = materialize(targets, "quantile-targets")
+
+    wide = (F.col("_cnt") > collect_limit) & (F.col("_a") < F.col("_b"))
+    for _ in range(MAX_PASSES):
+        active = targets.where(wide)
+        if active.limit(1).count() == 0:
+            break
+        bucket = F.least(F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a"))
+                                 * F.lit(bins)), F.lit(bins - 1)).cast("int")
+        hist = (vals.join(active.select(*tk, "_a", "_b"), keys)
+                .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+                .groupBy(*tk, bucket.alias("_bk"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
+                     F.max("_v").alias("_mx")))
+        w = Window.partitionBy(*tk).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+        want = F.col("_rank") - F.col("_below")
+        chosen = (hist.join(active.select(*tk, "_rank", "_below"), tk)
+                  .where((F.col("_before") <= want) & (want < F.col("_before") + F.col("_c")))
+                  .select(*tk, "_rank", F.col("_mn").alias("_a"), F.col("_mx").alias("_b"),
+                          F.col("_c").alias("_cnt"),
+                          (F.col("_below") + F.col("_before")).alias("_below")))
+        targets = materialize(targets.where(~wide).unionByName(chosen), "quantile-targets")
+
+    single = targets.where(F.col("_a") == F.col("_b")).select(*tk, F.col("_a").alias("_x"))
+    narrow = targets.where(F.col("_a") < F.col("_b"))
+    picked = (vals.join(narrow.select(*tk, "_a", "_b", "_rank", "_below"), keys)
+              .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+              .groupBy(*tk, "_rank", "_below")
+              .agg(F.sort_array(F.collect_list("_v")).alias("_vs"))
+              .select(*tk, F.element_at("_vs", (F.col("_rank") - F.col("_below") + 1)
+                                        .cast("int")).alias("_x")))
+    found = single.unionByName(picked)
+    lo = found.where(F.col("_which") == 0).select(*keys, F.col("_x").alias("_lo"))
+    hi = found.where(F.col("_which") == 1).select(*keys, F.col("_x").alias("_hi"))
+    return (st.select(*keys, "_frac").join(lo, keys).join(hi, keys)
+            .select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
+                    .alias(name)))

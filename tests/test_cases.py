@@ -267,3 +267,19 @@ def test_exact_quantiles_match_numpy(spark):
                           bins=16, collect_limit=64).first()
     want = np.quantile(values, probs)
     assert [got[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want), abs=1e-9)
+
+
+def test_grouped_quantile_narrows_hot_groups(spark):
+    import numpy as np
+    from gridcast.functions.quantiles import grouped_quantile
+    rng = np.random.default_rng(11)
+    groups = {"hot": np.concatenate([rng.normal(90, 3, 3000), [88.0] * 400]),
+              "small": np.array([3.0, 1.0, 2.0]), "one": np.array([7.0]),
+              "ties": np.array([5.0] * 50 + [6.0] * 51)}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in (0.5, 0.25, 0.9):
+        got = {r.g: r.q for r in grouped_quantile(df, ["g"], "v", p, "q", bins=4,
+                                                  collect_limit=8).collect()}
+        want = {g: float(np.quantile(vs, p)) for g, vs in groups.items()}
+        assert got == pytest.approx(want, abs=1e-9)
