@@ -315,3 +315,22 @@ SELECT * FROM r WHERE rank <= 5
 
 
 MISSING_VALUES_SQL = _missing_sql()
+
+
+def lap_time_series(laps: DataFrame, k: int = 5) -> DataFrame:
+    """Every lap of the ``k`` drivers with the most lap rows (ties by
+    driver), with the driver's rank: the series behind a lap-time chart of
+    the busiest drivers. The top k come from a grouped count; the laps are
+    then a semi-join, so no driver's laps are gathered anywhere."""
+    top = busiest_drivers({"laps": laps}, k).select(D, "rank")
+    return laps.join(F.broadcast(top), D).select(
+        "rank", D, S, "lap_number", "date_start", "lap_duration")
+
+
+LAP_TIME_SERIES_SQL = """
+WITH c AS (SELECT driver_number, count(*) AS n FROM laps GROUP BY driver_number),
+t AS (SELECT driver_number, CAST(row_number() OVER (ORDER BY n DESC, driver_number) AS INTEGER)
+             AS rank FROM c)
+SELECT t.rank, l.driver_number, l.session_key, l.lap_number, l.date_start, l.lap_duration
+FROM laps l JOIN t USING (driver_number) WHERE t.rank <= 5
+"""

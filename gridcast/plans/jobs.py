@@ -555,3 +555,8 @@ def feature_matrix(spark: SparkSession, root: str, out_path: str | None = None)
         return materialize(fm, "features")
     fm.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def lap_time_series(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Lap-time series of the drivers with the most laps."""
+    return profile.lap_time_series(load(spark, root).laps, k)

@@ -82,6 +82,7 @@ PAIRS = [
     (stages.raw_preprocessing, stages.RAW_PREPROCESSING_SQL),
     (stages.scan_seasons, stages.SCAN_SEASONS_SQL),
     (stages.calendar_weekend_forecast, stages.CALENDAR_WEEKEND_FORECAST_SQL),
+    (jobs.lap_time_series, profile.LAP_TIME_SERIES_SQL),
 ]
 
 ROOTS = ["sf0.01", "odd"]
