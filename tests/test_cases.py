@@ -283,3 +283,24 @@ def test_grouped_quantile_narrows_hot_groups(spark):
                                                   collect_limit=8).collect()}
         want = {g: float(np.quantile(vs, p)) for g, vs in groups.items()}
         assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_pooled_weekend_features_fallbacks(spark):
+    sess = table(spark, "sessions", [session(1, 1, 1, "Qualifying", "Qualifying"),
+                                     session(2, 1, 2)])
+    laps = table(spark, "laps", [lap(1, 1, 1, 80.0), lap(2, 1, 1, 85.0), lap(2, 1, 2, 0.0),
+                                 lap(2, 2, 1, 86.0), lap(2, 2, 2, 84.0)])
+    posn = table(spark, "positions", [pos(1, 1, 3), pos(1, 1, 2, minute=5),
+                                      pos(2, 2, 4), pos(2, 2, 1, minute=30)])
+    weather = table(spark, "weather", [dict(session_key=2, meeting_key=1, date=ts(2),
+                                            air_temperature=20.0, rainfall=1)])
+    pits = table(spark, "pit_stops", [dict(session_key=2, meeting_key=1, driver_number=2,
+                                           date=ts(2), lap_number=1, pit_duration=22.0)])
+    out = {r.driver_number: r for r in
+           weekend.pooled_weekend_features(sess, laps, posn, weather, pits).collect()}
+    one, two = out[1], out[2]
+    assert one.total_laps == 2 and one.best_lap_time == 80.0
+    assert one.qualifying_position == 2.0 and one.qualifying_best_lap == 80.0
+    assert two.qualifying_position == 1.0 and two.qualifying_best_lap == 84.0
+    assert one.num_pit_stops is None and two.num_pit_stops == 1
+    assert one.rainfall == 1.0

@@ -153,3 +153,13 @@ def test_model_beats_mean_and_reloads_identically(spark, feature_rows, scratch):
 def test_unknown_model_type_is_an_error():
     with pytest.raises(ValueError):
         ml.TrainSettings(model_type="linear").resolved_model()
+
+
+def test_forecast_ranks_every_meeting_field(spark):
+    from gridcast.plans import jobs
+    out = jobs.forecast_race(spark, sf_dir("sf0.001"))
+    per = out.groupBy("meeting_key").agg(F.count(F.lit(1)).alias("n"),
+                                         F.max("predicted_rank").alias("top"),
+                                         F.count_distinct("predicted_rank").alias("d")).collect()
+    assert per and all(r.n == r.top == r.d for r in per)
+    assert out.where(F.col("predicted_position").isNull()).count() == 0
