@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
                                 season, sessions, weekend)
 from gridcast.schemas import FEATURES
-from gridcast.session import materialize, work_dir
+from gridcast.session import input_signature, stored_stage, work_dir
 from gridcast.sources.tables import load
 
 
@@ -306,12 +306,22 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
     return weekend.align_features(forecast_inputs(spark, root))
 
 
-def _features(t) -> DataFrame:
-    """The feature table, stored once in the shared folder and read back."""
-    if "_stored_features" not in t.__dict__:
-        fm = features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
-                                     t.pit_stops)
-        t.__dict__["_stored_features"] = materialize(fm, "features")
+FEATURE_INPUTS = ("sessions", "drivers", "laps", "positions", "weather", "pit_stops")
+
+
+def _features(t, rebuild: bool = False) -> DataFrame:
+    """The feature table of these inputs, stored in the shared folder under a
+    signature of the input files and read back: jobs that start from the
+    feature table build it once, and any change to an input builds anew."""
+    if rebuild or "_stored_features" not in t.__dict__:
+        sig = input_signature(t.spark, [f"{t.root.rstrip('/')}/{n}.parquet"
+                                        for n in FEATURE_INPUTS])
+
+        def build() -> DataFrame:
+            return features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions,
+                                           t.weather, t.pit_stops)
+
+        t.__dict__["_stored_features"] = stored_stage(build, t.spark, "features", sig, rebuild)
     return t.__dict__["_stored_features"]
 
 
@@ -546,13 +556,14 @@ def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None
 
 
 def feature_matrix(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Build the feature table, store it (``out_path`` or a new folder in the
-    shared root, replacing what is there) and return the stored table."""
+    """Build the feature table, store it (``out_path``, or the shared root
+    under the signature of its inputs, replacing what is there) and return
+    the stored table."""
     t = load(spark, root)
+    if out_path is None:
+        return _features(t, rebuild=True)
     fm = features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions, t.weather,
                                  t.pit_stops)
-    if out_path is None:
-        return materialize(fm, "features")
     fm.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -9,6 +9,7 @@ test run) is a fresh local folder made and registered as the checkpoint dir.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,3 +71,37 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (name, size, modification
+    time): it changes whenever any input file is added, removed or rewritten."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    items = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            items.append(f"{path}:absent")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            items.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(items)).encode()).hexdigest()[:16]
+
+
+def stored_stage(df_builder, spark: SparkSession, name: str, signature: str,
+                 rebuild: bool = False) -> DataFrame:
+    """The table ``name`` for inputs with ``signature``, stored below the
+    shared root: read back if a complete copy exists, else built by
+    ``df_builder()`` and written first. A different signature never sees
+    another's copy, so changed inputs always rebuild."""
+    path = f"{shared_root(spark)}/gridcast-{name}-{signature}"
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if rebuild or not fs.exists(done):
+        df_builder().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
