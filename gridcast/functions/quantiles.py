@@ -38,10 +38,10 @@ def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
             targets: dict[tuple, dict], bins: int, collect_limit: int) -> None:
     """Fill targets[(key, rank)]["value"] with the rank-th smallest ``_v`` of
     the key's group. Each target starts with its group's value range in
-    "a", "b" and its size in "cnt"."""
+    "a", "b" and its size in "cnt". Targets that share a value range share
+    one histogram (or one fetch), so each value is bucketed once per pass."""
     spark: SparkSession = vals.sparkSession
-    tids = {tk: i for i, tk in enumerate(targets)}
-    tschema = T.StructType([T.StructField("_tid", T.LongType()), *key_fields,
+    rschema = T.StructType([T.StructField("_rid", T.LongType()), *key_fields,
                             T.StructField("_a", T.DoubleType()),
                             T.StructField("_b", T.DoubleType())])
     for st in targets.values():
@@ -53,10 +53,16 @@ def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
             if st["value"] is None and st["a"] == st["b"]:
                 st["value"] = st["a"]
 
-    def in_range(items) -> DataFrame:
-        rows = [(tids[tk], *tk[0], st["a"], st["b"]) for tk, st in items]
-        tf = F.broadcast(spark.createDataFrame(rows, tschema))
-        joined = vals.join(tf, keys) if keys else vals.crossJoin(tf)
+    def ranges_of(items) -> dict[tuple, int]:
+        ids: dict[tuple, int] = {}
+        for tk, st in items:
+            ids.setdefault((tk[0], st["a"], st["b"]), len(ids))
+        return ids
+
+    def in_ranges(ids: dict[tuple, int]) -> DataFrame:
+        rows = [(rid, *key, a, b) for (key, a, b), rid in ids.items()]
+        rf = F.broadcast(spark.createDataFrame(rows, rschema))
+        joined = vals.join(rf, keys) if keys else vals.crossJoin(rf)
         return joined.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
 
     settle()
@@ -65,18 +71,21 @@ def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
                 if st["value"] is None and st["cnt"] > collect_limit]
         if not wide:
             break
+        ids = ranges_of(wide)
         bucket = F.least(F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a"))
                                  * F.lit(bins)), F.lit(bins - 1)).cast("int")
-        hist = (in_range(wide).groupBy("_tid", bucket.alias("_bk"))
+        hist = (in_ranges(ids).groupBy("_rid", bucket.alias("_bk"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
                      F.max("_v").alias("mx")).collect())
-        by_tid: dict[int, list] = {}
+        by_rid: dict[int, list] = {}
         for h in hist:
-            by_tid.setdefault(h["_tid"], []).append(h)
+            by_rid.setdefault(h["_rid"], []).append(h)
+        for rid in by_rid:
+            by_rid[rid].sort(key=lambda r: r["_bk"])
         for tk, st in wide:
             want = tk[1] - st["below"]
             seen = 0
-            for h in sorted(by_tid.get(tids[tk], []), key=lambda r: r["_bk"]):
+            for h in by_rid.get(ids[(tk[0], st["a"], st["b"])], []):
                 if seen + h["c"] > want:
                     st.update(a=h["mn"], b=h["mx"], below=st["below"] + seen, cnt=h["c"])
                     break
@@ -85,11 +94,14 @@ def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
 
     narrow = [(tk, st) for tk, st in targets.items() if st["value"] is None]
     if narrow:
+        ids = ranges_of(narrow)
         got: dict[int, list] = {}
-        for r in in_range(narrow).select("_tid", "_v").collect():
-            got.setdefault(r["_tid"], []).append(r["_v"])
+        for r in in_ranges(ids).select("_rid", "_v").collect():
+            got.setdefault(r["_rid"], []).append(r["_v"])
+        for values in got.values():
+            values.sort()
         for tk, st in narrow:
-            values = sorted(got.get(tids[tk], []))
+            values = got.get(ids[(tk[0], st["a"], st["b"])], [])
             st["value"] = values[tk[1] - st["below"]]
 
 
