@@ -28,6 +28,7 @@ from gridcast.functions.quantiles import exact_quantiles, order_statistics
 from gridcast.operators import evaluate
 from gridcast.operators.features import FEATURE_MATRIX_SQL
 from gridcast.schemas import FEATURES, LABEL
+from gridcast.session import materialize
 
 S, D = "session_key", "driver_number"
 SCALERS = ("standard", "minmax", "robust", "none")
@@ -268,12 +269,15 @@ def train_bundle(feature_rows: DataFrame, sessions: DataFrame,
     model = settings.resolved_model()
     rows = labelled(feature_rows)
     split = holdout_split(rows, sessions, settings.test_size, settings.shuffle, settings.seed)
-    with_split = rows.join(split, [S, D])
+    # The split rows feed medians, scaler statistics, every tree level and
+    # the metrics; they are stored once so none of those passes redoes the
+    # split, and the scored rows likewise for the metrics.
+    with_split = materialize(rows.join(split, [S, D]), "train-rows")
     pipeline = build_bundle(with_split.where(F.col("split") == "train"), model, settings.scaler)
-    scored = score(pipeline, with_split).select(
+    scored = materialize(score(pipeline, with_split).select(
         S, D, "split", F.col(LABEL).cast("double").alias("actual"),
-        F.col("predicted_position").alias("predicted"))
-    return TrainedBundle(pipeline, split, split_metrics(scored))
+        F.col("predicted_position").alias("predicted")), "scored")
+    return TrainedBundle(pipeline, with_split.select(S, D, "split"), split_metrics(scored))
 
 
 def split_metrics(scored: DataFrame) -> DataFrame:
