@@ -80,12 +80,17 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
 
 def land_records(df: DataFrame, folder: str, by: str = "session_key") -> None:
     """Write ``df`` as payload files: one JSON array of flat records per
-    (``by`` value, input split), nulls left out, timestamps ISO-8601 with
-    offset. Grouping by input split bounds every array by the split size,
-    so no value of ``by`` has to fit in one task."""
+    (``by`` value, input split), each array alone in its own file, nulls
+    left out, timestamps ISO-8601 with offset. Grouping by input split
+    bounds every array by the split size, so no value of ``by`` has to fit
+    in one task."""
     rec = F.struct(*[F.col(c) for c in df.columns])
-    arrays = (df.groupBy(F.col(by).alias("_k"), F.spark_partition_id().alias("_part"))
+    arrays = (df.groupBy(F.col(by).alias("landing_key"),
+                         F.spark_partition_id().alias("landing_split"))
               .agg(F.to_json(F.collect_list(rec),
                              {"timestampFormat": TIMESTAMP_FORMAT,
                               "ignoreNullFields": "true"}).alias("value")))
-    arrays.select("_k", "value").write.mode("overwrite").partitionBy("_k").text(folder)
+    # One row per (key, split) folder and all of a folder's rows in one task:
+    # every file holds exactly one array.
+    (arrays.repartition("landing_key", "landing_split")
+     .write.mode("overwrite").partitionBy("landing_key", "landing_split").text(folder))

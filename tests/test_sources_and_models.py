@@ -30,7 +30,9 @@ def tables(spark):
 
 def test_payload_round_trip_and_filters(spark, tables, scratch):
     laps = tables.laps
-    payloads.land_records(laps, f"{scratch}/laps")
+    # Spread every session over several input splits, so one session lands
+    # as several arrays.
+    payloads.land_records(laps.repartition(7, "lap_number"), f"{scratch}/laps")
     rows, rejects = payloads.read_payloads(spark, f"{scratch}/laps", "laps")
     assert spark_rows(rows) == spark_rows(laps)
     assert rejects.collect() == []
