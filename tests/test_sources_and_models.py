@@ -165,3 +165,23 @@ def test_forecast_ranks_every_meeting_field(spark):
                                          F.count_distinct("predicted_rank").alias("d")).collect()
     assert per and all(r.n == r.top == r.d for r in per)
     assert out.where(F.col("predicted_position").isNull()).count() == 0
+
+
+def test_approx_quartiles_are_column_values_within_rank_error(spark):
+    import numpy as np
+    from gridcast.operators import profile
+    t = load(spark, sf_dir("sf0.01"))
+    tabs = {"laps": t.laps, "weather": t.weather, "pit_stops": t.pit_stops}
+    approx = {(r.table_name, r.column_name): r for r in
+              profile.approx_describe_columns(tabs).collect()}
+    for tname, cols in profile.DESCRIBED.items():
+        pdf = tabs[tname].select(*cols).toPandas()
+        for c in cols:
+            vals = np.sort(pdf[c].dropna().to_numpy(dtype=float))
+            r = approx[(tname, c)]
+            assert r["count"] == len(vals)
+            for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+                assert q in set(vals)
+                lo, hi = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right")
+                target = p * len(vals)
+                assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
