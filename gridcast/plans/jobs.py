@@ -532,21 +532,44 @@ def _positions_report(t, scored: DataFrame) -> DataFrame:
         "predicted_rank", "actual_position", "error", "full_name", "name_acronym", "team_name")
 
 
-def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
-    """Every meeting's field ranked from weekend features, recent form and
-    the trained bundle: forecast rows aligned to the model features, scored
-    through the whole bundle."""
-    t = load(spark, root)
-    fm = _features(t)
+FORECAST_FORMS = ("weekend", "recent_means", "pooled")
+
+
+def forecast_rows(t, form: str = "weekend") -> DataFrame:
+    """Forecast rows of every meeting in one of three forms: weekend pace,
+    best grid, weather and recent form ('weekend'); practice and qualifying
+    pace with recent feature means ('recent_means'); or pooled weekend
+    features ('pooled')."""
+    if form == "weekend":
+        return weekend.forecast_inputs(t.sessions, t.drivers, t.laps, t.positions, t.weather,
+                                       _features(t))
+    if form == "recent_means":
+        return weekend.recent_means_inputs(t.sessions, t.drivers, t.laps, t.positions,
+                                           _features(t))
+    if form == "pooled":
+        pooled = weekend.pooled_weekend_features(t.sessions, t.laps, t.positions, t.weather,
+                                                 t.pit_stops)
+        names = results.attach_drivers(t.positions, t.drivers, t.sessions).select(
+            "driver_number", "full_name", "team_name")
+        return pooled.join(names, "driver_number", "left")
+    raise ValueError(f"unknown forecast form {form!r}; expected one of {FORECAST_FORMS}")
+
+
+def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None,
+                  form: str = "weekend") -> DataFrame:
+    """Every meeting's field ranked from its forecast rows (``form``) and the
+    trained bundle: rows aligned to the model features (absent ones 0, nulls
+    the meeting median), scored through the whole bundle, ranked."""
+    t = load(spark, root)
+    rows = forecast_rows(t, form)
     if bundle_path is None:
-        pipeline = ml.train_bundle(fm, t.sessions, _job_settings()).pipeline
+        pipeline = ml.train_bundle(_features(t), t.sessions, _job_settings()).pipeline
     else:
         pipeline = ml.load_bundle(bundle_path)
-    inputs = weekend.forecast_inputs(t.sessions, t.drivers, t.laps, t.positions, t.weather, fm)
-    aligned = weekend.align_features(inputs)
+    aligned = weekend.align_features(rows)
     scored = ml.score(pipeline, aligned)
     ranked = ml.rank_in_field(scored, part="meeting_key")
-    names = inputs.select("meeting_key", "driver_number", "full_name", "team_name")
+    names = rows.select("meeting_key", "driver_number", "full_name", "team_name")
     p = F.col("predicted_position")
     return ranked.join(names, ["meeting_key", "driver_number"], "left").select(
         "meeting_key", "driver_number", "predicted_position",

@@ -94,6 +94,19 @@ def read_store(spark: SparkSession, store: str, name: str,
     return spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
 
+def union_seasons(frames: Sequence[DataFrame], name: str) -> DataFrame:
+    """Seasons stacked by column name: a column absent from a season is null
+    there, and the result has the table's declared columns (and year)."""
+    schema = store_schema(name)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    for fld in schema.fields:
+        if fld.name not in out.columns:
+            out = out.withColumn(fld.name, F.lit(None).cast(fld.dataType))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def preprocess_store(spark: SparkSession, store: str, processed: str,
                      years: Sequence[int] | None = None) -> DataFrame:
     """Read the stored years, clean laps, positions, weather and pit stops,

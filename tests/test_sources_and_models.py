@@ -185,3 +185,20 @@ def test_approx_quartiles_are_column_values_within_rank_error(spark):
                 lo, hi = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right")
                 target = p * len(vals)
                 assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_union_seasons_aligns_columns(spark):
+    a = spark.createDataFrame([(1, 10, 2023)], "session_key long, meeting_key long, year int")
+    b = spark.createDataFrame([(2024, 2, "Race")], "year int, session_key long, session_type string")
+    out = store.union_seasons([a, b], "sessions").orderBy("session_key").collect()
+    assert [(r.session_key, r.meeting_key, r.session_type, r.year) for r in out] == [
+        (1, 10, None, 2023), (2, None, "Race", 2024)]
+
+
+@pytest.mark.parametrize("form", ["recent_means", "pooled"])
+def test_other_forecast_forms_rank_every_field(spark, form):
+    from gridcast.plans import jobs
+    out = jobs.forecast_race(spark, sf_dir("sf0.001"), form=form)
+    per = out.groupBy("meeting_key").agg(F.count(F.lit(1)).alias("n"),
+                                         F.max("predicted_rank").alias("top")).collect()
+    assert per and all(r.n == r.top for r in per)
