@@ -313,7 +313,7 @@ def _features(t, rebuild: bool = False) -> DataFrame:
     """The feature table of these inputs, stored in the shared folder under a
     signature of the input files and read back: jobs that start from the
     feature table build it once, and any change to an input builds anew."""
-    if rebuild or "_stored_features" not in t.__dict__:
+    if rebuild or "features" not in t.stored:
         sig = input_signature(t.spark, [f"{t.root.rstrip('/')}/{n}.parquet"
                                         for n in FEATURE_INPUTS])
 
@@ -321,8 +321,8 @@ def _features(t, rebuild: bool = False) -> DataFrame:
             return features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions,
                                            t.weather, t.pit_stops)
 
-        t.__dict__["_stored_features"] = stored_stage(build, t.spark, "features", sig, rebuild)
-    return t.__dict__["_stored_features"]
+        t.stored["features"] = stored_stage(build, t.spark, "features", sig, rebuild)
+    return t.stored["features"]
 
 
 # --- evaluation of the grid baseline ------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,8 @@ class Tables:
 
     spark: SparkSession
     root: str
+    # Derived tables already stored for this folder, by name (the feature table).
+    stored: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
