@@ -234,6 +234,12 @@ def sized_for_training(df: DataFrame) -> DataFrame:
     return df.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
 
 
+def raw_assembler() -> VectorAssembler:
+    """Features vector straight from the 31 feature columns (already filled
+    and scaled by the caller)."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+
+
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=[f + SCALED for f in FEATURES], outputCol="features",
                            handleInvalid="keep")

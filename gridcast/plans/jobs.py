@@ -465,13 +465,10 @@ def scale_features(spark: SparkSession, root: str, scaler: str = "standard") ->
 def _fit_and_score_test(t, model) -> DataFrame:
     scaled = _scaled(t)
     train = scaled.where(F.col("split") == "train")
-    data = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
-                              handleInvalid="keep").transform(train).withColumn(
+    data = ml.raw_assembler().transform(train).withColumn(
         "label", F.col("final_position").cast("double"))
     fitted = model.estimator().fit(ml.sized_for_training(data))
-    test = ml.VectorAssembler(inputCols=list(FEATURES), outputCol="features",
-                              handleInvalid="keep").transform(
-        scaled.where(F.col("split") == "test"))
+    test = ml.raw_assembler().transform(scaled.where(F.col("split") == "test"))
     return fitted.transform(test).select("session_key", "driver_number", "predicted_position")
 
 
