@@ -167,16 +167,6 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return spark.createDataFrame(rows, T.StructType(out_fields))
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                     name: str = "column_name") -> DataFrame:
-    """exact_quantiles of several double columns of one table, one row per
-    column that has values."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("v")) for c in columns]))
-        .alias("x")).select(f"x.{name}", "x.v")
-    return exact_quantiles(long, [name], "v", probs)
-
-
 GROUP_BINS = 64
 GROUP_COLLECT_LIMIT = 512
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.operators.clean import valid_laps
 from gridcast.operators.features import qualifying_rank
 from gridcast.operators.results import attach_drivers, final_positions
-from gridcast.operators.season import circuit_history, season_performance, venue_race_results
+from gridcast.operators.season import season_performance, venue_race_results
 
 S, D, M = "session_key", "driver_number", "meeting_key"
 FIELD_SIZE = 20

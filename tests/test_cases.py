@@ -304,3 +304,13 @@ def test_pooled_weekend_features_fallbacks(spark):
     assert two.qualifying_position == 1.0 and two.qualifying_best_lap == 84.0
     assert one.num_pit_stops is None and two.num_pit_stops == 1
     assert one.rainfall == 1.0
+
+
+def test_text_durations_are_read_as_seconds(spark):
+    laps = spark.createDataFrame(
+        [(1, 1, 1, "1:30.500", False), (1, 1, 2, "00:01:31.25", False), (1, 1, 3, "95.0", False),
+         (1, 1, 4, "2:00.0", False), (1, 1, 5, "junk", False)],
+        "session_key long, driver_number long, lap_number int, lap_duration string, "
+        "is_pit_out_lap boolean")
+    kept = sorted(r.lap_time_seconds for r in clean.clean_laps(laps).collect())
+    assert kept == [90.5, 91.25, 95.0]
