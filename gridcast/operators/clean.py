@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import micros, to_double, to_seconds, to_whole_number
 from gridcast.schemas import WEATHER_MEASURES
 
+# Laps at or above this many seconds are not racing laps (out, in, safety car).
 LAP_CUT_SECONDS = 120.0
 SLICE_MICROS = 3_600_000_000  # forward-fill slice: one hour
 

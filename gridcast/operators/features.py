@@ -22,6 +22,7 @@ from gridcast.operators.sessions import link_qualifying
 from gridcast.schemas import FEATURES
 
 S, D, M = "session_key", "driver_number", "meeting_key"
+# Sizes of the rolling windows of recent results.
 ROLLING_WINDOWS = (3, 5, 10)
 
 

@@ -32,6 +32,7 @@ from gridcast.session import materialize
 
 S, D = "session_key", "driver_number"
 SCALERS = ("standard", "minmax", "robust", "none")
+# Predicted positions are clipped to 1..MAX_POSITION (a field of 20 cars).
 MAX_POSITION = 20
 
 

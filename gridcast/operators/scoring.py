@@ -18,9 +18,14 @@ from gridcast.operators.results import attach_drivers, final_positions
 from gridcast.operators.season import season_performance, venue_race_results
 
 S, D, M = "session_key", "driver_number", "meeting_key"
+# Cars in a field; the normalising constants 19 (= field - 1) and the grid
+# slot of a driver without one come from it.
 FIELD_SIZE = 20
-WEEKEND_WEIGHTS = (0.35, 0.25, 0.20, 0.20)   # grid, best lap, season mean, quality
+# Blend weights of the four components, in the order grid, best lap, season
+# mean, season quality: with weekend laps, and from history alone.
+WEEKEND_WEIGHTS = (0.35, 0.25, 0.20, 0.20)
 HISTORY_WEIGHTS = (0.30, 0.15, 0.30, 0.25)
+# Season mean and quality of a driver without season form.
 DEFAULT_SEASON_MEAN = 15.0
 DEFAULT_QUALITY = 0.0
 
