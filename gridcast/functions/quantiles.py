@@ -126,15 +126,18 @@ def order_statistics(df: DataFrame, value: str, ranks: Sequence[int],
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], bins: int = BINS,
-                    collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+                    collect_limit: int = COLLECT_LIMIT,
+                    moments: bool = False) -> DataFrame:
     """Per group of ``keys``: n (non-null count) and one column ``q<i>`` per
     probability, the exact linearly interpolated quantile of ``value``.
-    Groups with no non-null value are absent."""
+    Groups with no non-null value are absent. With ``moments`` the first
+    pass also yields min, max, mean and sample std, saving a scan."""
     spark: SparkSession = df.sparkSession
     keys = list(keys)
     vals = _values(df, keys, value)
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi")).collect()
+                                    F.max("_v").alias("_hi"), F.avg("_v").alias("_mean"),
+                                    F.stddev_samp("_v").alias("_std")).collect()
     groups = []
     targets: dict[tuple, dict] = {}
     for row in stats:
@@ -154,8 +157,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     key_fields = _key_fields(df, keys)
     _select(vals, keys, key_fields, targets, bins, collect_limit)
 
+    extra = ("min", "max", "mean", "std") if moments else ()
     out_fields = [*key_fields, T.StructField("n", T.LongType())] + [
-        T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))]
+        T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))] + [
+        T.StructField(m, T.DoubleType()) for m in extra]
+    by_key = {tuple(r[k] for k in keys): r for r in stats}
     rows = []
     for key, n, plan in groups:
         qs = []
@@ -163,7 +169,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
             lo = targets[(key, lo_rank)]["value"]
             hi = targets[(key, hi_rank)]["value"]
             qs.append(lo + (hi - lo) * frac if frac else lo)
-        rows.append((*key, n, *qs))
+        r = by_key[key]
+        more = (r["_lo"], r["_hi"], r["_mean"], r["_std"]) if moments else ()
+        rows.append((*key, n, *qs, *more))
     return spark.createDataFrame(rows, T.StructType(out_fields))
 
 

@@ -50,24 +50,18 @@ def _all_columns(spark, described: dict[str, Sequence[str]]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string")
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    v = F.col("v")
-    return long.groupBy("table_name", "column_name").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-
-
 def describe_columns(tables: dict[str, DataFrame],
                      described: dict[str, Sequence[str]] = DESCRIBED) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max of
     each described column; a column without values has count 0 and nulls."""
     long = _long(tables, described)
     spark = long.sparkSession
-    q = exact_quantiles(long, ["table_name", "column_name"], "v", QUARTILES).select(
-        "table_name", "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
-        F.col("q2").alias("q75"))
-    out = (_all_columns(spark, described).join(_moments(long), ["table_name", "column_name"], "left")
-           .join(q, ["table_name", "column_name"], "left"))
+    # Count, extremes and moments come from the selection's first pass.
+    q = exact_quantiles(long, ["table_name", "column_name"], "v", QUARTILES,
+                        moments=True).select(
+        "table_name", "column_name", F.col("n").alias("count"), "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
+    out = _all_columns(spark, described).join(q, ["table_name", "column_name"], "left")
     return out.select("table_name", "column_name",
                       F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                       "mean", "std", "min", "q25", "q50", "q75", "max")
