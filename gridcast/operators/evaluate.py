@@ -224,3 +224,20 @@ SELECT count(*) AS predictions, avg(predicted) AS mean, stddev_samp(predicted) A
        count(*) FILTER (WHERE abs(actual - predicted) < 0.5) AS correct_predictions
 FROM pred
 """
+
+
+def race_accuracy(pred: DataFrame, actual: str = "actual",
+                  predicted: str = "predicted") -> DataFrame:
+    """Per race: rows, MAE, top-3 accuracy, winner accuracy and podium
+    precision of one prediction table, plus a final row (session_key null)
+    with each figure's mean over races."""
+    per = compare_predictions(pred, actual, predicted).select(
+        S, F.col("drivers").alias("rows"), F.col("race_mae").alias("mae"))
+    for name, fn in (("top3_accuracy", top_k_accuracy), ("winner_accuracy", winner_accuracy),
+                     ("podium_precision", podium_precision)):
+        per = per.join(fn(pred, actual=actual, predicted=predicted)
+                       .where(F.col(S).isNotNull()).withColumnRenamed("value", name), S)
+    mean = per.agg(F.lit(None).cast("long").alias(S), F.sum("rows").alias("rows"),
+                   *[F.avg(c).alias(c) for c in ("mae", "top3_accuracy", "winner_accuracy",
+                                                  "podium_precision")])
+    return per.unionByName(mean)

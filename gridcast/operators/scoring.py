@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.clean import valid_laps
+from gridcast.operators.evaluate import race_accuracy
 from gridcast.operators.features import qualifying_rank
 from gridcast.operators.results import attach_drivers, final_positions
 from gridcast.operators.season import season_performance, venue_race_results
+from gridcast.operators.sessions import MAIN_RACE_SESSION_SQL, main_race_session
 
 S, D, M = "session_key", "driver_number", "meeting_key"
 # Cars in a field; the normalising constants 19 (= field - 1) and the grid
@@ -126,6 +128,22 @@ def weekend_score(sessions: DataFrame, laps: DataFrame, positions: DataFrame,
         "full_name", "team_name")
 
 
+def weekend_score_accuracy(sessions: DataFrame, laps: DataFrame, positions: DataFrame,
+                           drivers: DataFrame) -> DataFrame:
+    """How well the weekend score ranked the main race that followed: each
+    scored driver's predicted rank against their final position in the
+    meeting's main race, evaluated per race (rows, MAE of ranks, top-3,
+    winner and podium figures) with a final row of means."""
+    score = weekend_score(sessions, laps, positions, drivers).where(F.col("score").isNotNull())
+    race = main_race_session(sessions)
+    finals = final_positions(positions.join(race.select(S), S, "left_semi")).where(
+        F.col("final_position").isNotNull())
+    pred = (score.join(race, M).join(finals, [S, D])
+            .select(S, D, F.col("final_position").cast("double").alias("actual"),
+                    F.col("predicted_rank").cast("double").alias("predicted")))
+    return race_accuracy(pred)
+
+
 def estimated_grid(sessions: DataFrame, positions: DataFrame,
                    season: DataFrame | None = None) -> DataFrame:
     """Per (meeting, driver with season form that year): w = min(0.4, 0.2 n)
@@ -350,3 +368,33 @@ SELECT a.session_key, CAST(a.rk AS INTEGER) AS predicted_rank, a.driver_number,
 FROM r a LEFT JOIN r b ON b.session_key = a.session_key AND b.rk = a.rk - 1
 WHERE a.rk <= 3
 """
+
+
+WEEKEND_SCORE_ACCURACY_SQL = f"""
+WITH ws AS ({WEEKEND_SCORE_SQL}),
+mr AS ({MAIN_RACE_SESSION_SQL}),
+fin AS (SELECT session_key, driver_number,
+               arg_max(position, epoch_us(date) * 1000 + position) AS actual
+        FROM positions WHERE position IS NOT NULL
+          AND session_key IN (SELECT session_key FROM mr) GROUP BY ALL),
+pred AS (SELECT mr.session_key, ws.driver_number, CAST(f.actual AS DOUBLE) AS actual,
+                CAST(ws.predicted_rank AS DOUBLE) AS predicted
+         FROM ws JOIN mr USING (meeting_key)
+         JOIN fin f ON f.session_key = mr.session_key AND f.driver_number = ws.driver_number
+         WHERE ws.score IS NOT NULL),
+rk AS (SELECT session_key, driver_number, actual, predicted,
+              row_number() OVER (PARTITION BY session_key ORDER BY actual, driver_number) AS ra,
+              row_number() OVER (PARTITION BY session_key ORDER BY predicted, driver_number) AS rp
+       FROM pred),
+per AS (SELECT session_key, count(*) AS rows, avg(abs(actual - predicted)) AS mae,
+               count(*) FILTER (WHERE ra <= 3 AND rp <= 3) / 3.0 AS top3_accuracy,
+               CASE WHEN count(*) FILTER (WHERE ra = 1 AND rp = 1) > 0 THEN 1.0 ELSE 0.0 END
+                 AS winner_accuracy,
+               CAST(count(*) FILTER (WHERE ra <= 3 AND rp <= 3) AS DOUBLE) / least(3, count(*))
+                 AS podium_precision
+        FROM rk GROUP BY session_key)
+SELECT * FROM per
+UNION ALL
+SELECT NULL, CAST(sum(rows) AS BIGINT), avg(mae), avg(top3_accuracy), avg(winner_accuracy),
+       avg(podium_precision) FROM per
+"""

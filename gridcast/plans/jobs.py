@@ -215,6 +215,12 @@ def weekend_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.weekend_score(t.sessions, t.laps, t.positions, t.drivers)
 
 
+def weekend_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the weekend score ranked each meeting's main race."""
+    t = load(spark, root)
+    return scoring.weekend_score_accuracy(t.sessions, t.laps, t.positions, t.drivers)
+
+
 def estimated_grid(spark: SparkSession, root: str) -> DataFrame:
     """Grid estimate from season mean and venue history."""
     t = load(spark, root)

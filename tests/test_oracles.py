@@ -83,6 +83,7 @@ PAIRS = [
     (stages.scan_seasons, stages.SCAN_SEASONS_SQL),
     (stages.calendar_weekend_forecast, stages.CALENDAR_WEEKEND_FORECAST_SQL),
     (jobs.lap_time_series, profile.LAP_TIME_SERIES_SQL),
+    (jobs.weekend_score_accuracy, scoring.WEEKEND_SCORE_ACCURACY_SQL),
 ]
 
 ROOTS = ["sf0.01", "odd"]
