@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from gridcast import schemas
 from gridcast.functions.columns import icontains
 from gridcast.operators import clean
+from gridcast.session import materialize
 from gridcast.sources.tables import empty_table
 
 S, D = "session_key", "driver_number"
@@ -183,7 +184,9 @@ def ingest_backlog(sessions: DataFrame, venue: str, stored: dict[str, DataFrame]
     """Status of each venue session, then the fetched rows of the 'loaded'
     ones upserted into their landing stores (present sessions are skipped).
     Returns (status per session, counts per status)."""
-    status = backlog_status(sessions, venue, stored, fetched)
+    # The report describes the store before this load, so it is stored first;
+    # a lazy status would re-read the store after the load changed it.
+    status = materialize(backlog_status(sessions, venue, stored, fetched), "backlog-status")
     loaded = status.where(F.col("status") == "loaded").select(S)
     for name, path in stores.items():
         rows = fetched[name].join(loaded, S, "left_semi")

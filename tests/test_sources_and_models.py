@@ -202,3 +202,31 @@ def test_other_forecast_forms_rank_every_field(spark, form):
     per = out.groupBy("meeting_key").agg(F.count(F.lit(1)).alias("n"),
                                          F.max("predicted_rank").alias("top")).collect()
     assert per and all(r.n == r.top for r in per)
+
+
+def test_backlog_loads_only_missing_sessions(spark, tables, scratch):
+    laps, positions, sessions = tables.laps, tables.positions, tables.sessions
+    both = laps.select("session_key").distinct().join(
+        positions.select("session_key").distinct(), "session_key")
+    first = both.orderBy("session_key").first()[0]
+    others = [r[0] for r in laps.select("session_key").distinct()
+              .where(F.col("session_key") != first).orderBy("session_key").limit(2).collect()]
+    keys = [first, *others]
+    venue = sessions.where(F.col("session_key").isin(keys)).withColumn("location",
+                                                                        F.lit("Port Test"))
+    stores = {"laps": f"{scratch}/laps", "positions": f"{scratch}/positions"}
+    store.upsert_sessions(laps.where(F.col("session_key") == keys[0]), stores["laps"], "laps")
+    store.upsert_sessions(positions.where(F.col("session_key") == keys[0]),
+                          stores["positions"], "positions")
+    stored = {n: store.read_landing(spark, p, n) for n, p in stores.items()}
+    fetched = {"laps": laps.where(F.col("session_key").isin(keys[0], keys[1])),
+               "positions": positions.where(F.lit(False))}
+    status, counts = store.ingest_backlog(venue, "port test", stored, fetched, stores)
+    got = {r.session_key: r.status for r in status.collect()}
+    assert got == {keys[0]: "present", keys[1]: "loaded", keys[2]: "unavailable"}
+    assert {r.status: r.sessions for r in counts.collect()} == {
+        "present": 1, "loaded": 1, "unavailable": 1}
+    after = store.read_landing(spark, stores["laps"], "laps")
+    assert {r[0] for r in after.select("session_key").distinct().collect()} == set(keys[:2])
+    assert spark_rows(after.where(F.col("session_key") == keys[0])) == \
+        spark_rows(laps.where(F.col("session_key") == keys[0]))
