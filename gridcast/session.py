@@ -99,22 +99,21 @@ def stored_stage(df_builder, spark: SparkSession, name: str, signature: str,
                  rebuild: bool = False) -> DataFrame:
     """The table ``name`` for inputs with ``signature``, stored below the
     shared root: read back if a complete copy exists, else built by
-    ``df_builder()``. A build is written to its own folder and then renamed
-    into place, so a failed or concurrent build never leaves a half-written
-    table where readers look. A different signature never sees another's
+    ``df_builder()``. A build is written to its own folder and renamed into
+    place only where no copy exists yet, so readers of a stored copy are
+    never disturbed and a failed build leaves nothing half-written behind
+    the shared name. With ``rebuild`` the table is always built anew (and
+    that build is returned). A different signature never sees another's
     copy, so changed inputs always rebuild."""
     path = f"{shared_root(spark)}/gridcast-{name}-{signature}"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
-    complete = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
-    if rebuild or not complete:
-        staging = f"{path}.build-{uuid.uuid4().hex[:12]}"
-        df_builder().write.mode("overwrite").parquet(staging)
-        if fs.exists(target):
-            # Replace the old copy; only this run's own folders are touched.
-            retired = jvm.org.apache.hadoop.fs.Path(f"{path}.old-{uuid.uuid4().hex[:12]}")
-            fs.rename(target, retired)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
-    return spark.read.parquet(path)
+    if not rebuild and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+        return spark.read.parquet(path)
+    staging = f"{path}.build-{uuid.uuid4().hex[:12]}"
+    df_builder().write.mode("overwrite").parquet(staging)
+    if not fs.exists(target) and fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        return spark.read.parquet(path)
+    return spark.read.parquet(staging)
