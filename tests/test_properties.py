@@ -76,3 +76,30 @@ def test_a_later_race_never_changes_earlier_history(spark, finishes, later):
     assert history(before) == history(after)
     first = history(before)[1]
     assert first[6] == 0  # races_completed of the first race is 0
+
+
+readings = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(0, 600),
+              st.one_of(st.none(), st.floats(0, 50, allow_nan=False))),
+    min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=readings, parts=st.integers(1, 4))
+def test_forward_fill_matches_brute_force_across_hours(spark, rows, parts):
+    from gridcast.operators import clean
+    # Readings up to ten hours apart, so gaps span empty and all-null hours.
+    data = [(s, 1, BASE + dt.timedelta(minutes=m), v) for s, m, v in rows]
+    df = spark.createDataFrame(
+        data, "session_key long, meeting_key long, date timestamp, air_temperature double")
+    got = {(r.session_key, r.date): r.air_temperature
+           for r in clean.forward_fill(df.repartition(parts), ["air_temperature"]).collect()}
+    want = {}
+    for s in (1, 2):
+        last = None
+        for _, m, v in sorted((r for r in rows if r[0] == s), key=lambda r: r[1]):
+            last = v if v is not None else last
+            want[(s, (BASE + dt.timedelta(minutes=m)).replace(tzinfo=None))] = last
+    got = {(k[0], k[1].replace(tzinfo=None)): v for k, v in got.items()}
+    assert got == want
