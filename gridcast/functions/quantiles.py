@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 BINS = 1024
 COLLECT_LIMIT = 4_096
 MAX_PASSES = 16
+# Above this many groups exact_quantiles hands over to grouped_quantile, so
+# per-group counts never pile up on the Spark driver.
+MAX_DRIVER_GROUPS = 10_000
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
@@ -110,6 +113,19 @@ def _values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
+def _many_group_quantiles(df: DataFrame, keys: list[str], value: str,
+                          probs: Sequence[float], moments: bool) -> DataFrame:
+    """exact_quantiles for very many groups: every figure stays distributed."""
+    vals = _values(df, keys, value)
+    out = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"),
+                                  F.max("_v").alias("max"), F.avg("_v").alias("mean"),
+                                  F.stddev_samp("_v").alias("std"))
+    for i, p in enumerate(probs):
+        out = out.join(grouped_quantile(vals, keys, "_v", p, f"q{i}"), keys)
+    extra = ["min", "max", "mean", "std"] if moments else []
+    return out.select(*keys, "n", *[f"q{i}" for i in range(len(probs))], *extra)
+
+
 def order_statistics(df: DataFrame, value: str, ranks: Sequence[int],
                      bins: int = BINS, collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
     """The rank-th smallest non-null value (0-based) of a column, for each
@@ -137,7 +153,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     vals = _values(df, keys, value)
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                     F.max("_v").alias("_hi"), F.avg("_v").alias("_mean"),
-                                    F.stddev_samp("_v").alias("_std")).collect()
+                                    F.stddev_samp("_v").alias("_std"))
+    stats = stats.limit(MAX_DRIVER_GROUPS + 1).collect()
+    if len(stats) > MAX_DRIVER_GROUPS:
+        return _many_group_quantiles(df, keys, value, probs, moments)
     groups = []
     targets: dict[tuple, dict] = {}
     for row in stats:

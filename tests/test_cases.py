@@ -314,3 +314,19 @@ def test_text_durations_are_read_as_seconds(spark):
         "is_pit_out_lap boolean")
     kept = sorted(r.lap_time_seconds for r in clean.clean_laps(laps).collect())
     assert kept == [90.5, 91.25, 95.0]
+
+
+def test_exact_quantiles_hand_many_groups_to_the_distributed_path(spark, monkeypatch):
+    import numpy as np
+    from gridcast.functions import quantiles
+    monkeypatch.setattr(quantiles, "MAX_DRIVER_GROUPS", 2)
+    rng = np.random.default_rng(5)
+    groups = {g: rng.normal(50, 10, 40 + 7 * g) for g in range(5)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs],
+                               "g int, v double")
+    got = {r.g: (r.n, r.q0, r.q1) for r in
+           quantiles.exact_quantiles(df, ["g"], "v", (0.25, 0.5)).collect()}
+    want = {g: (len(vs), *np.quantile(vs, (0.25, 0.5))) for g, vs in groups.items()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g] == pytest.approx(want[g], abs=1e-9)
