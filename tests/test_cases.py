@@ -330,3 +330,15 @@ def test_exact_quantiles_hand_many_groups_to_the_distributed_path(spark, monkeyp
     assert got.keys() == want.keys()
     for g in want:
         assert got[g] == pytest.approx(want[g], abs=1e-9)
+
+
+def test_weekend_entrants_of_a_called_off_meeting_come_from_history(spark):
+    sess = table(spark, "sessions", [session(1, 1, 1), session(2, 2, 5),
+                                     session(3, 3, 9, name="Practice 1", stype="Practice"),
+                                     session(4, 4, 3)])
+    laps = table(spark, "laps", [lap(3, 9, 1, 90.0, m=3)])
+    # Driver 7 raced on day 1 and driver 8 on day 5; meeting 4 (day 3) has no data.
+    posn = table(spark, "positions", [pos(1, 7, 1, day=1, m=1), pos(2, 8, 2, day=5, m=2)])
+    out = {(r.meeting_key, r.driver_number): r.from_history
+           for r in weekend.weekend_entrants(sess, laps, posn).collect()}
+    assert out == {(1, 7): False, (2, 8): False, (3, 9): False, (4, 7): True}
