@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -103,3 +104,48 @@ def test_forward_fill_matches_brute_force_across_hours(spark, rows, parts):
             want[(s, (BASE + dt.timedelta(minutes=m)).replace(tzinfo=None))] = last
     got = {(k[0], k[1].replace(tzinfo=None)): v for k, v in got.items()}
     assert got == want
+
+
+team_races = st.lists(
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["A", "B", None]),
+                       st.one_of(st.none(), st.integers(1, 8))),
+             min_size=1, max_size=4, unique_by=lambda e: e[0]),
+    min_size=2, max_size=5)
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(races=team_races)
+def test_team_history_matches_brute_force(spark, races):
+    import math
+    sessions, drivers, positions = [], [], []
+    for k, entries in enumerate(races, start=1):
+        # Races 1 and 2 start together, so neither may see the other.
+        day = max(k, 2)
+        sessions.append((k, k, "Port X", BASE + dt.timedelta(days=day),
+                         BASE + dt.timedelta(days=day, hours=2), "Race", "Race", None, None,
+                         None, 1, None, None, 2024))
+        for d, team, p in entries:
+            drivers.append((k, k, d, None, None, None, team, None, None))
+            positions.append((k, k, d, BASE + dt.timedelta(days=day, hours=1), p))
+    out = features.team_history(spark.createDataFrame(sessions, TABLES["sessions"]),
+                                spark.createDataFrame(drivers, TABLES["drivers"]),
+                                spark.createDataFrame(positions, TABLES["positions"]))
+    start = {k: max(k, 2) for k in range(1, len(races) + 1)}
+    results = [(k, d, team, p) for k, entries in enumerate(races, start=1)
+               for d, team, p in entries if p is not None]
+
+    def pstd(xs):
+        m = sum(xs) / len(xs)
+        return math.sqrt(sum((x - m) ** 2 for x in xs) / len(xs))
+
+    for r in out.collect():
+        team = r.team_name
+        earlier = [(d, p) for k, d, t, p in results
+                   if team is not None and t == team and start[k] < start[r.session_key]]
+        ps = [p for _, p in earlier]
+        mates = [p for d, p in earlier if d != r.driver_number]
+        assert r.team_avg_position == (pytest.approx(sum(ps) / len(ps)) if ps else None)
+        assert r.team_consistency == (pytest.approx(pstd(ps), abs=1e-9) if ps else None)
+        assert r.teammate_avg_position == (pytest.approx(sum(mates) / len(mates))
+                                           if mates else None)
