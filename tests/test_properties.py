@@ -149,3 +149,42 @@ def test_team_history_matches_brute_force(spark, races):
         assert r.team_consistency == (pytest.approx(pstd(ps), abs=1e-9) if ps else None)
         assert r.teammate_avg_position == (pytest.approx(sum(mates) / len(mates))
                                            if mates else None)
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(finishes=st.lists(st.one_of(st.none(), st.integers(1, 20)), min_size=1, max_size=14),
+       same=st.integers(1, 14))
+def test_career_and_rolling_form_match_brute_force(spark, finishes, same):
+    import statistics
+    n = len(finishes)
+    # Race ``same`` starts together with the race before it.
+    day = {k: (k - 1 if k == same and k > 1 else k) for k in range(1, n + 1)}
+    sessions = [(k, k, "Port X", BASE + dt.timedelta(days=day[k]),
+                 BASE + dt.timedelta(days=day[k], hours=2), "Race", "Race", None, None, None, 1,
+                 None, None, 2024) for k in range(1, n + 1)]
+    drivers = [(k, k, 7, None, None, None, "X", None, None) for k in range(1, n + 1)]
+    positions = [(k, k, 7, BASE + dt.timedelta(days=day[k], hours=1), p)
+                 for k, p in enumerate(finishes, start=1)]
+    tabs = (spark.createDataFrame(sessions, TABLES["sessions"]),
+            spark.createDataFrame(drivers, TABLES["drivers"]),
+            spark.createDataFrame(positions, TABLES["positions"]))
+    hist = {r.session_key: r for r in features.driver_history(*tabs).collect()}
+    roll = {r.session_key: r for r in features.rolling_form(*tabs).collect()}
+    for k in range(1, n + 1):
+        earlier = [(day[j], j, finishes[j - 1]) for j in range(1, n + 1)
+                   if day[j] < day[k] and finishes[j - 1] is not None]
+        ps = [p for *_, p in sorted(earlier)]
+        h = hist[k]
+        assert h.races_completed == len(ps)
+        assert h.avg_finish_position == (pytest.approx(statistics.mean(ps)) if ps else None)
+        assert h.worst_finish_position == (max(ps) if ps else None)
+        for w in (3, 5, 10):
+            last = ps[-w:]
+            avg = getattr(roll[k], f"avg_finish_last_{w}")
+            trend = getattr(roll[k], f"trend_last_{w}")
+            if len(ps) >= w:
+                assert avg == pytest.approx(statistics.mean(last))
+                assert trend == last[-1] - last[0]
+            else:
+                assert avg is None and trend is None
