@@ -230,3 +230,11 @@ def test_backlog_loads_only_missing_sessions(spark, tables, scratch):
     assert {r[0] for r in after.select("session_key").distinct().collect()} == set(keys[:2])
     assert spark_rows(after.where(F.col("session_key") == keys[0])) == \
         spark_rows(laps.where(F.col("session_key") == keys[0]))
+
+
+def test_empty_fetch_leaves_the_store_alone(spark, tables, scratch):
+    laps = tables.laps
+    store.upsert_sessions(laps, scratch, "laps")
+    before = spark_rows(store.read_landing(spark, scratch, "laps"))
+    after = spark_rows(store.upsert_sessions(laps.where(F.lit(False)), scratch, "laps"))
+    assert after == before == spark_rows(laps)
