@@ -342,3 +342,17 @@ def test_weekend_entrants_of_a_called_off_meeting_come_from_history(spark):
     out = {(r.meeting_key, r.driver_number): r.from_history
            for r in weekend.weekend_entrants(sess, laps, posn).collect()}
     assert out == {(1, 7): False, (2, 8): False, (3, 9): False, (4, 7): True}
+
+
+def test_venue_lookup_by_key_or_name_and_empty_latest(spark):
+    from gridcast.operators import sessions as sess
+    rows = table(spark, "sessions", [
+        session(1, 10, 1, "Qualifying", "Qualifying", loc="Port Alba"),
+        session(2, 10, 2, loc="Port Alba"),
+        session(3, 20, 3, "Sprint Qualifying", "Qualifying", loc="Inland"),
+        session(4, 30, 4, loc="Inland")])
+    out = {r.session_key: r.is_grid_session for r in
+           sess.find_venue_sessions(rows, "PORT", meeting_key=20).collect()}
+    assert out == {1: True, 2: False, 3: True}
+    assert sess.latest_session(rows, "2030-01-01 00:00:00").count() == 0
+    assert sess.latest_session(rows, "2024-03-05 00:00:00").first().session_key == 4
