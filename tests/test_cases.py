@@ -362,7 +362,7 @@ def test_main_race_session_prefers_a_race_that_is_not_a_sprint(spark):
     from gridcast.operators import sessions as sess
     rows = table(spark, "sessions", [
         session(1, 10, 1, "Sprint", "Race"), session(2, 10, 2, "Race"),
-        session(3, 20, 3, "Sprint", "Race"), session(4, 20, 4, "Qualifying", "Qualifying"),
+        session(3, 20, 3, "Sprint Race", "Race"), session(4, 20, 4, "Qualifying", "Qualifying"),
         session(5, 30, 5, "Practice 1", "Practice"), session(6, 30, 6, "Day 1", "Practice")])
     out = {r.meeting_key: r.session_key for r in sess.main_race_session(rows).collect()}
     assert out == {10: 2, 20: 3, 30: 6}
