@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontamination, quality, sentences, token_counts
+from gridcast.llm import bpe, decontamination, quality, sentences, simhash, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,9 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     digest of the text without them."""
     return sentences.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_sentences", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and class of near duplicates of every document."""
+    return simhash.near_duplicate_classes(table(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
