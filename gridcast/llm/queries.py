@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontamination, quality, sentences, simhash, token_counts
+from gridcast.llm import bpe, decontamination, quality, sentences, simhash, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and class of near duplicates of every document."""
     return simhash.near_duplicate_classes(table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen those held out."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
+    return toxicity.score(docs.select("doc_id", "text"), model, name="score").select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
