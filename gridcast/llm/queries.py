@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontamination, quality, sentences, simhash, token_counts, toxicity
+from gridcast.llm import bpe, decontamination, language_model, quality, sentences, simhash, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
     return toxicity.score(docs.select("doc_id", "text"), model, name="score").select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model of six sevenths of them."""
+    learned = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return language_model.score(table(spark, folder, "documents"), learned).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
