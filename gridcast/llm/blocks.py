@@ -9,19 +9,20 @@ block asks for it once.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 12 << 20
 
 
-def in_blocks(docs: DataFrame, *columns: Column, text_col: str = "text") -> tuple[DataFrame, int]:
-    """``columns`` and the text of ``docs`` as (block, ..., text), and the number of
-    blocks. A row's block depends on its content alone."""
+def in_blocks(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
+    """``docs`` with the columns __block and __place in front, and the number of
+    blocks. Both depend on a row's content alone; sorted by place, a block has the
+    same rows in the same order whenever it is read."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
-    place = F.pmod(F.xxhash64(*columns, text_col), F.lit(count)).cast("int")
-    return docs.select(place.alias("block"), *columns, F.col(text_col).alias("text")), count
+    place = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(F.pmod(place, F.lit(count)).cast("int").alias("__block"), place.alias("__place"), "*"), count
 
 
 def pack(keys: np.ndarray) -> bytes:

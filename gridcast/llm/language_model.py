@@ -60,8 +60,8 @@ def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "
     Null and empty texts consist of the end mark only. Rows for which ``learned_from``
     is null are not learned from. Repeated rows count as often as they occur. With no
     training texts, every token is unknown. Other columns are ignored."""
-    named, count = in_blocks(docs, F.col(id_col).alias("doc"), F.coalesce(learned_from, F.lit(False)).alias("learned"),
-                             text_col=text_col)
+    named, count = in_blocks(docs.select(
+        F.col(id_col).alias("doc"), F.coalesce(learned_from, F.lit(False)).alias("learned"), F.col(text_col).alias("text")))
 
     def ask(table: pa.Table) -> pa.Table:
         """Each distinct sequence of a block with its count in training texts."""
@@ -73,7 +73,7 @@ def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "
         parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
         return pa.table({
             "shard": pa.array([k for k, _, _ in parts], pa.int32()),
-            "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int32()),
+            "block": pa.array([table["__block"][0].as_py()] * len(parts), pa.int32()),
             "keys": pa.array([pack(found[a:b]) for _, a, b in parts], pa.binary()),
             "times": pa.array([times[a:b].tobytes() for _, a, b in parts], pa.binary())})
 
@@ -109,11 +109,11 @@ def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "
             "n_known": pa.array(per_text(times[0] > 0, first), pa.int64()), "train_tokens": pa.array([tokens] * len(texts), pa.int64()),
             "base_score": per_text(np.log10(root), first), "score": per_text(np.log10(chance), first)})
 
-    asked = named.groupBy("block").applyInArrow(ask, "shard int, block int, keys binary, times binary")
+    asked = named.groupBy("__block").applyInArrow(ask, "shard int, block int, keys binary, times binary")
     answers = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, times binary, tokens long, distinct long")
     totals = answers.agg(F.sum("tokens").alias("all_tokens"), F.sum("distinct").alias("all_distinct"))
     replies = answers.select("block", "shard", "times").crossJoin(F.broadcast(totals))  # one row
     id_type = docs.schema[id_col].dataType.simpleString()
-    return named.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+    return named.groupBy("__block").cogroup(replies.groupBy("block")).applyInArrow(
         read, f"doc {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     ).withColumnRenamed("doc", id_col)

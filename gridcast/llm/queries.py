@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontamination, language_model, quality, sentences, simhash, token_counts, toxicity
+from gridcast.llm import bpe, decontamination, language_model, quality, sentences, simhash, suffixes, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return language_model.score(table(spark, folder, "documents"), learned).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats in strings of 200 bytes, and a digest of the rest."""
+    return suffixes.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -89,7 +89,7 @@ def follow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 @dataclass
 class Piece:
     """Some texts of a batch: ``data`` holds their bytes one after another, text
-    i from ``offsets[i]`` to ``offsets[i + 1]``."""
+    i from ``offsets[i]`` to ``offsets[i + 1]``; ``first`` is the row of its first text."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -137,6 +137,7 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def pieces(column: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES) -> Iterator[Piece]:
     """The texts of an Arrow column, nulls as empty texts, in pieces of about
     ``limit`` bytes (or one text, if that is longer)."""
+    before = 0
     for part in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         part = part.cast(pa.large_binary()).fill_null(b"")
         if not len(part):
@@ -147,8 +148,9 @@ def pieces(column: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES) -> Iter
         at = 0
         while at < len(part):
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
-            yield Piece(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], at)
+            yield Piece(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], before + at)
             at = end
+        before += len(part)
 
 
 def per_text(sums_of: np.ndarray, bounds: np.ndarray) -> np.ndarray:
