@@ -127,7 +127,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarr
                 table = np.bincount(votes_of, weight, 3) + 0.1
                 score[side] += np.log(table / table.sum())[votes_of]
         new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -700, 700)))
-        if np.abs(new - good).max() < 1e-9:
+        if np.abs(new - good).max(initial=0) < 1e-9:
             return new
         good = new
     return good

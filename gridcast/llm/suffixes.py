@@ -13,20 +13,25 @@ suffixes of a whole corpus are never held together:
    reach it after the same number of steps, are worked out first. Suffixes are
    sorted by ``PERIOD`` bytes and ties, however long, by the rank at that step.
 
-What a bucket sort holds at once depends on ``SORTED_BYTES``, not on the corpus.
+A block sends each different slice once. A bucket of more than ``LARGE_BUCKET``
+slices, as around a passage that very many texts share, is divided by the whole
+strings at the heads of its suffixes: 128-bit digests, of which equal ones meet.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridcast.llm.blocks import in_blocks, pack, ranges, unpack
 from gridcast.llm.text import Piece, follow, pieces, span_hashes, with_columns
 
 SORTED_BYTES = 1 << 20
+#: Slices beyond which a bucket is not sorted but divided further, by whole strings.
+LARGE_BUCKET = 2_000
 
 #: A perfect difference set: each step from 1 to 56 is one difference modulo 57.
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
@@ -68,24 +73,26 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     padded = np.concatenate([data, np.zeros(length + PERIOD, np.uint8)])
     heads = np.lib.stride_tricks.sliding_window_view(padded, length)
 
+    words = np.zeros(len(data) + PERIOD, np.uint64)  # eight bytes from each place on
+    for k in range(8):
+        words = (words << np.uint64(8)) | padded[k : k + len(words)]
+
     def ranked(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of the suffixes by ``width`` bytes, and their ranks."""
-        words = np.zeros((len(places), -(-width // 8) * 8), np.uint8)
-        words[:, :width] = heads[places, :width]
-        order, ranks = np.arange(len(places)), np.zeros(len(places), np.int64)
-        open_ = np.arange(len(places))
-        for column in words.view(">u8").T:
+        order, ranks, ties = np.arange(len(places)), np.zeros(len(places), np.int64), np.arange(len(places))
+        for at in range(0, width, 8):
             # Only suffixes that tie so far are sorted by their next eight bytes.
-            own = open_[np.lexsort((column[order[open_]], ranks[open_]))] if len(open_) else open_
-            order[open_], ranks_of = order[own], ranks[own]
-            value = column[order[open_]]
-            fresh = np.ones(len(open_), bool)
-            fresh[1:] = (np.diff(ranks_of) != 0) | (value[1:] != value[:-1])
-            begins = np.flatnonzero(fresh)
-            ranks[open_] = np.repeat(open_[begins], np.diff(np.append(begins, len(open_))))
-            sizes = np.repeat(np.diff(np.append(begins, len(open_))), np.diff(np.append(begins, len(open_))))
-            open_ = open_[sizes > 1]
-            if not len(open_):
+            begin = places[order[ties]] + at
+            value = np.where(begin < len(words), words[np.minimum(begin, len(words) - 1)], np.uint64(0))
+            if width - at < 8:
+                value >>= np.uint64(8 * (8 - width + at))
+            moved, rank = np.lexsort((value, ranks[ties])), ranks[ties]
+            order[ties], value = order[ties[moved]], value[moved]
+            begins = np.flatnonzero(np.append(True, (np.diff(rank) != 0) | (value[1:] != value[:-1]))[: len(ties)])
+            sizes = np.diff(np.append(begins, len(ties)))
+            ranks[ties] = np.repeat(ties[begins], sizes)
+            ties = ties[np.repeat(sizes, sizes) > 1]
+            if not len(ties):
                 break
         return order, ranks
 
@@ -163,68 +170,75 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
             content = np.where(alike, content[begins], np.uint64(0))
         cuts = ranges(keys, count)
         parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        several = np.minimum(times, 2).astype(np.uint8)
         return pa.table({
             "shard": pa.array([k for k, _, _ in parts], pa.int32()),
             "block": pa.array([table["__block"][0].as_py()] * len(parts), pa.int32()),
             "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
             "content": pa.array([content[a:b].tobytes() for _, a, b in parts], pa.binary()),
-            "times": pa.array([several[a:b].tobytes() for _, a, b in parts], pa.binary())})
+            "times": pa.array([times[a:b].astype("<u4").tobytes() for _, a, b in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        """Per bucket: 0 for a single slice, 1 for copies of one, 2 if it is to be sorted."""
+        """Per bucket: 0 for a single slice, 1 for copies of one, 2 if it is to be
+        sorted, 3 if it is too large for that."""
         keys = [unpack(x) for x in table["keys"].to_pylist()]
         found, where = np.unique(np.concatenate(keys), return_inverse=True)
         content = np.frombuffer(b"".join(table["content"].to_pylist()), np.uint64)
-        times = np.bincount(where, np.frombuffer(b"".join(table["times"].to_pylist()), np.uint8))
+        times = np.bincount(where, np.frombuffer(b"".join(table["times"].to_pylist()), "<u4"))
         low, high = np.full(len(found), np.iinfo(np.uint64).max), np.zeros(len(found), np.uint64)
         np.minimum.at(low, where, content)
         np.maximum.at(high, where, content)
-        verdict = np.where(times < 2, 0, np.where((low == high) & (low > 0), 1, 2)).astype(np.uint8)
+        verdict = np.where(times < 2, 0, np.where((low == high) & (low > 0), 1, np.where(times > LARGE_BUCKET, 3, 2))).astype(np.uint8)
         replies = np.split(verdict[where], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": table["block"], "shard": table["shard"], "verdicts": pa.array([r.tobytes() for r in replies], pa.binary())})
 
     def settle(table: pa.Table, replies: pa.Table) -> pa.Table:
-        """Spans of slices with copies only, and the slices of buckets to be sorted."""
+        """Spans already known to repeat, and one of each different slice (or, from
+        large buckets, string) that is still to be compared with other blocks."""
         found = all_slices(texts(table))
         bucket = np.concatenate([np.zeros(0, np.uint64), *(x[3] for x in found)])
         verdicts = np.frombuffer(b"".join(replies.sort_by("shard")["verdicts"].to_pylist()), np.uint8)
         verdict = verdicts[np.unique(bucket, return_inverse=True)[1]] if len(bucket) else verdicts
-        rows, done = {k: [] for k in ("key", "text", "start", "end", "slice")}, 0
-        for piece, first, last, keys, _ in found:
+        rows, done, block = [], 0, table["__block"][0].as_py()
+        for piece, first, last, keys, content in found:
             own, done = verdict[done : done + len(first)], done + len(first)
-            text = np.searchsorted(piece.offsets, first, "right") - 1
-            apart = text[own == 1]  # a gap of one byte keeps spans of adjacent texts apart
-            start, end = joined(first[own == 1] + apart, last[own == 1] + length + apart)
-            whole = np.searchsorted(piece.offsets + np.arange(len(piece.offsets)), start, "right") - 1
-            start, end = start - whole, end - whole
-            data, sort = piece.data.tobytes(), own == 2
-            for key, t, a, b, x in (
-                (np.zeros(len(start), np.uint64), whole, start, end, [None] * len(start)),
-                (keys[sort], text[sort], first[sort], last[sort] + length,
-                 [data[i : j + length] for i, j in zip(first[sort].tolist(), last[sort].tolist())])):
-                rows["key"].append(key)
-                rows["text"].append(t + piece.first)
-                rows["start"].append(a - piece.offsets[t])
-                rows["end"].append(b - piece.offsets[t])
-                rows["slice"] += x
-        key, text, start, end = (np.concatenate(rows[k]) if rows[k] else np.zeros(0, np.int64) for k in ("key", "text", "start", "end"))
-        shard = np.searchsorted(np.array([(k << 64) // count for k in range(1, count)], np.uint64), key, "right")
-        block = table["__block"][0].as_py()
-        shard[[x is None for x in rows["slice"]]] = block
-        return pa.table({"shard": pa.array(shard, pa.int32()), "block": pa.array(np.full(len(key), block), pa.int32()),
-                         "key": pa.array(key.astype(np.uint64).view(np.int64)), "text": pa.array(text, pa.int32()),
-                         "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
-                         "slice": pa.array(rows["slice"], pa.binary())})
+            sort, large = own == 2, own == 3
+            many = last[large] - first[large] + 1
+            single = np.repeat(first[large] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            sums = piece.prefix_hashes() if len(single) else None
+            halves = [span_hashes(sums, single + i, single + j) for i, j in ((0, length // 2), (length // 2, length))] if len(single) else [single.astype(np.uint64)] * 2
+            digest = np.column_stack(halves).astype("<u8").tobytes()
+            start, end = np.concatenate([first[sort], single]), np.concatenate([last[sort], single]) + length
+            key = np.concatenate([keys[sort], follow(*halves)])
+            _, lead, same, times = np.unique(np.concatenate([content[sort], key[sort.sum() :]]), return_index=True, return_inverse=True, return_counts=True)
+            again = times[same] > 1
+            known = np.concatenate([first[own == 1], start[again]]), np.concatenate([last[own == 1] + length, end[again]])
+            # A gap of one byte keeps spans of adjacent texts apart.
+            apart = np.searchsorted(piece.offsets, known[0], "right") - 1
+            a, b = joined(known[0] + apart, known[1] + apart)
+            apart = np.searchsorted(piece.offsets + np.arange(len(piece.offsets)), a, "right") - 1
+            a, b, data = a - apart, b - apart, piece.data.tobytes()
+            slices_of = [data[start[i] : end[i]] if i < sort.sum() else digest[16 * (i - sort.sum()) :][:16] for i in lead.tolist()]
+            start, end, key = np.concatenate([a, start[lead]]), np.concatenate([b, end[lead]]), key[lead]
+            text = np.searchsorted(piece.offsets, start, "right") - 1
+            shard = np.searchsorted(np.array([(k << 64) // count for k in range(1, count)], np.uint64), key, "right")
+            rows.append(pa.table({
+                "shard": pa.array(np.concatenate([np.full(len(a), block % count), shard]), pa.int32()),
+                "block": pa.array(np.full(len(start), block), pa.int32()),
+                "key": np.concatenate([np.zeros(len(a), np.int64), key.view(np.int64)]), "text": pa.array(text + piece.first, pa.int32()),
+                "start": pa.array(start - piece.offsets[text], pa.int32()), "end": pa.array(end - piece.offsets[text], pa.int32()),
+                "slice": pa.array([None] * len(a) + slices_of, pa.binary())}))
+        return pa.concat_tables(rows)
 
     def sort(table: pa.Table) -> pa.Table:
         """Spans of repeated strings, from whole buckets of about ``SORTED_BYTES``."""
-        settled = table.filter(pc.is_null(table["slice"])).select(["block", "text", "start", "end"])
-        table = table.filter(pc.is_valid(table["slice"])).sort_by("key")
+        columns, slices_of = ["block", "text", "start", "end"], table["slice"].to_pylist()
+        seen = Counter(slices_of)
+        out = [table.filter(pa.array([x is None or seen[x] > 1 for x in slices_of])).select(columns)]
+        last = {x: i for i, x in enumerate(slices_of) if x is not None and len(x) >= length}
+        table = table.take(pa.array(last.values(), pa.int64())).sort_by("key")
         key, begin = table["key"].to_numpy(), table["start"].to_numpy()
         sizes = table["end"].to_numpy() - begin
-        total, cuts = np.cumsum(sizes), np.flatnonzero(np.diff(key, append=key[-1:] + 1)) + 1
-        out, a = [settled], 0
+        total, cuts, a = np.cumsum(sizes), np.flatnonzero(np.diff(key, append=key[-1:] + 1)) + 1, 0
         while a < len(key):
             far = np.searchsorted(total, (total[a - 1] if a else 0) + SORTED_BYTES, "right")
             b = int(cuts[min(np.searchsorted(cuts, max(far, a + 1)), len(cuts) - 1)])
@@ -234,12 +248,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
             owner = np.repeat(np.arange(b - a), many)
             inner = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
             hit = repeated_starts(data, offsets[owner] + inner, length)
-            edges = np.flatnonzero(np.append(True, (np.diff(owner[hit]) != 0) | (np.diff(inner[hit]) != 1)))[: hit.sum()]
-            rows, first = a + owner[hit][edges], inner[hit][edges]
-            last = inner[hit][np.append(edges[1:], hit.sum()) - 1] if len(edges) else first
-            own = table.select(["block", "text"]).take(pa.array(rows))
-            out.append(own.append_column("start", pa.array((begin[rows] + first).astype(np.int32)))
-                       .append_column("end", pa.array((begin[rows] + last + length).astype(np.int32))))
+            owner, inner = owner[hit], inner[hit]
+            edges = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(inner) != 1))[: len(owner)])
+            rows, end = a + owner[edges], inner[np.append(edges[1:], len(owner)) - 1] if len(edges) else edges
+            out.append(table.select(columns[:2]).take(pa.array(rows))
+                       .append_column("start", pa.array(begin[rows] + inner[edges], pa.int32()))
+                       .append_column("end", pa.array(begin[rows] + end + length, pa.int32())))
             a = b
         return pa.concat_tables(out)
 
@@ -266,5 +280,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
                .groupBy("shard").applyInArrow(answer, "block int, shard int, verdicts binary"))
     found = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         settle, "shard int, block int, key long, text int, start int, end int, slice binary")
-    spans = found.groupBy("shard").applyInArrow(sort, "block int, text int, start int, end int")
+    spans = found.repartition(count, "shard").groupBy("shard").applyInArrow(sort, "block int, text int, start int, end int")
     return blocks.cogroup(spans.groupBy("block")).applyInArrow(cut, with_columns(kept, new))
