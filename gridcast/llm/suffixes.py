@@ -107,10 +107,10 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     order, group = starts[order[tied]], group[tied]
     tie, open_ = group.copy(), np.arange(len(order))
     while len(open_):
-        # Split each group of ties by how its members compare with its first one.
+        # Split each group of ties by how its members compare with its middle one.
         begins = np.flatnonzero(np.diff(group[open_], prepend=-1))
         sizes = np.diff(np.append(begins, len(open_)))
-        pivot, own = np.repeat(order[open_[begins]], sizes), order[open_]
+        pivot, own = np.repeat(order[open_[begins + sizes // 2]], sizes), order[open_]
         step = _STEPS[own % PERIOD, pivot % PERIOD]
         side = np.sign(cover[own + step] - cover[pivot + step])
         moved = np.lexsort((side, group[open_]))
@@ -155,7 +155,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
         return table.sort_by("__place")
 
     def all_slices(table: pa.Table) -> list[tuple]:
-        return [(piece, *slices(piece, length)) for piece in pieces(table.column(at))]
+        return [(piece, *slices(piece, length)) for piece in pieces(table.column(at), SORTED_BYTES // 2)]
 
     def ask(table: pa.Table) -> pa.Table:
         """For each bucket a block has slices of: how many, and their content if equal."""

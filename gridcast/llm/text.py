@@ -60,8 +60,9 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base modulo 2^64, and their inverses."""
-    size = max(PIECE_BYTES, 1 << max(n - 1, 1).bit_length())
-    if size not in _powers:
+    if not _powers or n > max(_powers):
+        size = max(PIECE_BYTES + 2, n)
+
         def run(base: int) -> np.ndarray:
             factors = np.full(size, base % 2**64, dtype=np.uint64)
             factors[0] = 1
