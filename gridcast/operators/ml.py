@@ -15,8 +15,10 @@ the population standard deviation and centres, and a zero spread divides by
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -230,9 +232,10 @@ ROWS_PER_PARTITION = 200_000
 
 
 def sized_for_training(df: DataFrame) -> DataFrame:
-    """``df`` in ceil(rows / ROWS_PER_PARTITION) partitions."""
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+    """``df`` in ceil(rows / ROWS_PER_PARTITION) partitions. Rows are placed and
+    sorted by their keys, so sampling with a seed draws the same rows each time."""
+    n = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return df.repartition(n, S, D).sortWithinPartitions(S, D)
 
 
 def raw_assembler() -> VectorAssembler:
@@ -316,6 +319,33 @@ def load_bundle(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _described(settings: TrainSettings) -> str:
+    model = settings.resolved_model()
+    return json.dumps(asdict(settings) | {"model": {"kind": type(model).__name__, **asdict(model)}}, sort_keys=True)
+
+
+def settings_key(settings: TrainSettings) -> str:
+    """A short digest that differs whenever any setting does."""
+    return hashlib.sha256(_described(settings).encode()).hexdigest()[:12]
+
+
+def store_trained(trained: TrainedBundle, settings: TrainSettings, path: str) -> None:
+    """Write the pipeline, split and metrics, and last the settings, below ``path``."""
+    trained.pipeline.write().overwrite().save(f"{path}/pipeline")
+    trained.split.write.mode("overwrite").parquet(f"{path}/split")
+    trained.metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    trained.metrics.sparkSession.createDataFrame([(_described(settings),)], "value string").write.mode("overwrite").text(f"{path}/settings")
+
+
+def load_trained(spark: SparkSession, path: str) -> TrainedBundle:
+    return TrainedBundle(load_bundle(f"{path}/pipeline"), spark.read.parquet(f"{path}/split"), spark.read.parquet(f"{path}/metrics"))
+
+
+def stored_settings(spark: SparkSession, path: str) -> dict:
+    """The settings that a stored model was trained with."""
+    return json.loads(spark.read.text(f"{path}/settings").first().value)
+
+
 def score(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with predicted_position from the whole bundle (fill, scale,
     assemble, model); the input columns come back unchanged."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
                                 season, sessions, weekend)
 from gridcast.schemas import FEATURES
-from gridcast.session import input_signature, stored_stage, work_dir
+from gridcast.session import input_signature, shared_root, stored_stage
+from gridcast.sources.store import path_exists
 from gridcast.sources.tables import load
 
 
@@ -422,15 +423,15 @@ def busiest_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 # --- models -----------------------------------------------------------------------------------
 
-# Boosting rounds of the registered model jobs. The library default is 300;
-# rounds run one after another, so the jobs that retrain on every call use
-# fewer. Pass a model of your own to train_position_model for the full fit.
-JOB_ROUNDS = 10
-
-
-def _job_settings(model_type: str = "boosted_trees") -> ml.TrainSettings:
-    model = ml.BoostedTrees(rounds=JOB_ROUNDS) if model_type == "boosted_trees" else None
-    return ml.TrainSettings(model_type=model_type, model=model)
+def trained(t, settings: ml.TrainSettings | None = None) -> ml.TrainedBundle:
+    """The model of these inputs and settings. It is trained once and stored in the
+    shared folder with its metrics and settings; later jobs load it from there."""
+    settings = settings or ml.TrainSettings()
+    sig = input_signature(t.spark, [f"{t.root.rstrip('/')}/{n}.parquet" for n in FEATURE_INPUTS])
+    path = f"{shared_root(t.spark)}/gridcast-bundle-{sig}-{ml.settings_key(settings)}"
+    if not path_exists(t.spark, f"{path}/settings/_SUCCESS"):
+        ml.store_trained(ml.train_bundle(_features(t), t.sessions, settings), settings, path)
+    return ml.load_trained(t.spark, path)
 
 
 def _split_rows(t) -> DataFrame:
@@ -484,35 +485,36 @@ def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted-tree predictions for the test rows (JOB_ROUNDS rounds)."""
-    return _fit_and_score_test(load(spark, root), ml.BoostedTrees(rounds=JOB_ROUNDS))
+    """Boosted-tree predictions for the test rows."""
+    return _fit_and_score_test(load(spark, root), ml.BoostedTrees())
 
 
 def train_position_model(spark: SparkSession, root: str,
                          settings: ml.TrainSettings | None = None,
                          bundle_path: str | None = None) -> DataFrame:
     """Train on the feature table, save the bundle, report split metrics."""
-    t = load(spark, root)
-    trained = ml.train_bundle(_features(t), t.sessions, settings or _job_settings())
-    ml.save_bundle(trained.pipeline, bundle_path or work_dir(spark, "bundle"))
-    return trained.metrics
+    found = trained(load(spark, root), settings)
+    if bundle_path:
+        ml.save_bundle(found.pipeline, bundle_path)
+    return found.metrics
 
 
-def feature_importance(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, top_n: int = 20,
+                       settings: ml.TrainSettings | None = None) -> DataFrame:
     """Feature importances of the trained model, largest first."""
-    t = load(spark, root)
-    trained = ml.train_bundle(_features(t), t.sessions, _job_settings())
-    return spark.createDataFrame(ml.importances(trained.pipeline, top_n),
+    found = trained(load(spark, root), settings)
+    return spark.createDataFrame(ml.importances(found.pipeline, top_n),
                                  "rank int, feature string, importance double")
 
 
-def predict_races(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
-    """Every race of the feature table scored by the bundle (trained here
-    when no saved bundle is given), ranked, with errors and names."""
+def predict_races(spark: SparkSession, root: str, bundle_path: str | None = None,
+                  settings: ml.TrainSettings | None = None) -> DataFrame:
+    """Every race of the feature table scored by the bundle (the stored one of
+    these inputs when none is given), ranked, with errors and names."""
     t = load(spark, root)
     fm = _features(t)
     if bundle_path is None:
-        pipeline = ml.train_bundle(fm, t.sessions, _job_settings()).pipeline
+        pipeline = trained(t, settings).pipeline
     else:
         pipeline = ml.load_bundle(bundle_path)
     return _positions_report(t, ml.score(pipeline, fm))
@@ -559,14 +561,14 @@ def forecast_rows(t, form: str = "weekend") -> DataFrame:
 
 
 def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None,
-                  form: str = "weekend") -> DataFrame:
+                  form: str = "weekend", settings: ml.TrainSettings | None = None) -> DataFrame:
     """Every meeting's field ranked from its forecast rows (``form``) and the
     trained bundle: rows aligned to the model features (absent ones 0, nulls
     the meeting median), scored through the whole bundle, ranked."""
     t = load(spark, root)
     rows = forecast_rows(t, form)
     if bundle_path is None:
-        pipeline = ml.train_bundle(_features(t), t.sessions, _job_settings()).pipeline
+        pipeline = trained(t, settings).pipeline
     else:
         pipeline = ml.load_bundle(bundle_path)
     aligned = weekend.align_features(rows)

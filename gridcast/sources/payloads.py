@@ -44,9 +44,8 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
                   **filters) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the payload files under ``folder``: rows typed by
     the endpoint's schema and kept where every given filter equals its
-    value; rejects hold (file_name, record, first key) of records that
-    failed the schema (write or collect them whole: a query that reads only
-    the record field of raw files is refused by Spark). A required filter
+    value; rejects hold (file_name, record) of records that failed the
+    schema. A required filter
     left out, or an unknown one, is an error."""
     ep = ENDPOINTS[endpoint]
     missing = [f for f in ep.required if filters.get(f) is None]
@@ -57,25 +56,24 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
         raise ValueError(f"{endpoint}: unknown filter(s): {', '.join(unknown)}")
     schema = schemas.TABLES[ep.table]
 
-    def reader(mode: str, fields):
-        return (spark.read.schema(T.StructType(fields)).option("multiLine", True)
-                .option("mode", mode).option("timestampFormat", TIMESTAMP_FORMAT))
-
-    # Good rows never reference the corrupt-record field, so any projection
-    # of them (a count included) is allowed; malformed records are dropped
-    # here and kept by the second read.
-    rows = reader("DROPMALFORMED", schema.fields).json(folder)
+    # Each element of a file's array is parsed on its own, with all columns, so a
+    # bad record never takes the good ones of its file with it. A file that is no
+    # JSON array is one bad record.
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    elements = files.select(
+        F.col("_metadata.file_name").alias("file_name"), "value",
+        F.from_json("value", "array<string>").alias("found"))
+    whole = F.when(F.startswith(F.ltrim("value"), F.lit("[")), F.col("found"))
+    records = elements.select("file_name", F.explode(F.coalesce(whole, F.array("value"))).alias("record"))
+    typed = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+    parsed = records.withColumn("row", F.from_json("record", typed, {
+        "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}))
+    bad = F.col("row").isNull() | F.col(f"row.{CORRUPT}").isNotNull()
+    rows = parsed.where(~bad).select(*[F.col(f"row.{name}") for name in schema.fieldNames()])
     for name, value in filters.items():
         if value is not None:
             rows = rows.where(F.col(name) == F.lit(value))
-    raw = (reader("PERMISSIVE", schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-           .option("columnNameOfCorruptRecord", CORRUPT).json(folder))
-    # Spark refuses a query on raw files that reads only the corrupt-record
-    # field, so the rejects also carry the first key (null if unreadable).
-    rejects = raw.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col(CORRUPT).alias("record"),
-        F.col(schema.fieldNames()[0]))
-    return rows.select(*schema.fieldNames()), rejects
+    return rows, parsed.where(bad).select("file_name", "record")
 
 
 def land_records(df: DataFrame, folder: str, by: str = "session_key") -> None:

@@ -50,12 +50,14 @@ def collect_seasons(tables: dict[str, DataFrame], store: str,
     """Store every session of the chosen years, and the fact rows of those
     sessions whose type is one of ``session_types`` (exact match), each
     table partitioned by the session's year under ``store/<table>``. Only
-    the collected years are replaced. Returns (table_name, year, rows) for
+    the collected years are replaced, also by nothing where a table has no rows
+    for one. Returns (table_name, year, rows) for
     the rows stored now."""
     sessions = tables["sessions"]
     spark = sessions.sparkSession
     kept = sessions if years is None else sessions.where(F.col("year").isin(list(years)))
     keys = kept.where(F.col("session_type").isin(list(session_types))).select(S, "year")
+    collected = {r.year for r in kept.select("year").distinct().collect()} | set(years or ())
     counts = []
     for name in STORED_TABLES:
         if name == "sessions":
@@ -64,6 +66,11 @@ def collect_seasons(tables: dict[str, DataFrame], store: str,
             rows = tables[name].join(keys, S)
         path = f"{store}/{name}"
         _dynamic_overwrite(rows, path, "year")
+        # A dynamic overwrite leaves years without rows as they were.
+        filled = {r.year for r in rows.select("year").distinct().collect()}
+        for year in collected - filled:
+            if path_exists(spark, f"{path}/year={year}"):
+                rows.limit(0).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
         stored = read_store(spark, store, name, years)
         counts.append(stored.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), F.col("year").cast("int"),

@@ -301,9 +301,15 @@ def test_pooled_weekend_features_fallbacks(spark):
     one, two = out[1], out[2]
     assert one.total_laps == 2 and one.best_lap_time == 80.0
     assert one.qualifying_position == 2.0 and one.qualifying_best_lap == 80.0
-    assert two.qualifying_position == 1.0 and two.qualifying_best_lap == 84.0
+    # The second driver missed the grid session, which others took part in.
+    assert two.qualifying_position is None and two.qualifying_best_lap is None
     assert one.num_pit_stops is None and two.num_pit_stops == 1
     assert one.rainfall == 1.0
+    race = F.col("session_key") == 2
+    out = {r.driver_number: r for r in
+           weekend.pooled_weekend_features(sess, laps.where(race), posn.where(race), weather, pits).collect()}
+    assert out[1].qualifying_position is None and out[1].qualifying_best_lap == 85.0
+    assert out[2].qualifying_position == 1.0 and out[2].qualifying_best_lap == 84.0
 
 
 def test_text_durations_are_read_as_seconds(spark):

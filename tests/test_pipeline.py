@@ -14,14 +14,17 @@ from gridcast.operators import ml
 from gridcast.plans import jobs, stages
 from gridcast.sources.tables import load
 
+# Few rounds, for speed; the library's default is the full model.
+FEW = ml.TrainSettings(model=ml.BoostedTrees(rounds=4))
+
 
 def test_full_batch_run_reports_latest_race_and_reruns(spark):
     base = tempfile.mkdtemp(prefix="gridcast-test-run-")
     root = sf_dir("sf0.01")
     # Results are lazy views of the stored stages, so each run is read before
     # the rerun replaces those stages.
-    first = stages.full_batch_run(spark, root, base=base).collect()
-    again = stages.full_batch_run(spark, root, base=base).collect()
+    first = stages.full_batch_run(spark, root, base=base, settings=FEW).collect()
+    again = stages.full_batch_run(spark, root, base=base, settings=FEW).collect()
     assert sorted((r.session_key, r.driver_number, r.actual_position) for r in first) == \
         sorted((r.session_key, r.driver_number, r.actual_position) for r in again)
     for stage in ("seasons", "processed", "features", "bundle", "predictions"):

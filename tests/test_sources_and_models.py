@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir, spark_rows
 from gridcast.operators import features, ml, results
+from gridcast.plans import jobs
 from gridcast.schemas import FEATURES
 from gridcast.sources import payloads, session_files, store
 from gridcast.sources.tables import load
@@ -45,15 +46,16 @@ def test_payload_round_trip_and_filters(spark, tables, scratch):
 
 def test_payload_rejects_keep_their_file(spark, scratch):
     os.makedirs(f"{scratch}/weather")
-    # A made-up payload: one good record and one file that is not JSON.
+    # Made-up payloads: a bad record between good ones, and a file that is not JSON.
     with open(f"{scratch}/weather/good.json", "w") as fh:
-        fh.write('[{"session_key": 1, "meeting_key": 1, "date": '
-                 '"2024-03-01T12:00:00.000000+00:00", "air_temperature": 20.5, "extra": 1}]')
+        good = ('{"session_key": 1, "meeting_key": 1, "date": '
+                '"2024-03-01T12:00:00.000000+00:00", "air_temperature": %s, "extra": 1}')
+        fh.write(f"[{good % 20.5}, {good % '"warm"'}, {good % 21.5}]")
     with open(f"{scratch}/weather/bad.json", "w") as fh:
         fh.write('[{"session_key": 1, "date": ')
     rows, rejects = payloads.read_payloads(spark, f"{scratch}/weather", "weather", session_key=1)
-    assert [r.air_temperature for r in rows.collect()] == [20.5]
-    assert [r.file_name for r in rejects.collect()] == ["bad.json"]
+    assert sorted(r.air_temperature for r in rows.collect()) == [20.5, 21.5]
+    assert sorted(r.file_name for r in rejects.select("file_name").collect()) == ["bad.json", "good.json"]
 
 
 def test_session_files_align_by_header(spark, scratch):
@@ -159,7 +161,7 @@ def test_unknown_model_type_is_an_error():
 
 def test_forecast_ranks_every_meeting_field(spark):
     from gridcast.plans import jobs
-    out = jobs.forecast_race(spark, sf_dir("sf0.001"))
+    out = jobs.forecast_race(spark, sf_dir("sf0.001"), settings=ml.TrainSettings(model=ml.BoostedTrees(rounds=4)))
     per = out.groupBy("meeting_key").agg(F.count(F.lit(1)).alias("n"),
                                          F.max("predicted_rank").alias("top"),
                                          F.count_distinct("predicted_rank").alias("d")).collect()
@@ -198,7 +200,7 @@ def test_union_seasons_aligns_columns(spark):
 @pytest.mark.parametrize("form", ["recent_means", "pooled"])
 def test_other_forecast_forms_rank_every_field(spark, form):
     from gridcast.plans import jobs
-    out = jobs.forecast_race(spark, sf_dir("sf0.001"), form=form)
+    out = jobs.forecast_race(spark, sf_dir("sf0.001"), form=form, settings=ml.TrainSettings(model=ml.BoostedTrees(rounds=4)))
     per = out.groupBy("meeting_key").agg(F.count(F.lit(1)).alias("n"),
                                          F.max("predicted_rank").alias("top")).collect()
     assert per and all(r.n == r.top for r in per)
@@ -238,3 +240,21 @@ def test_empty_fetch_leaves_the_store_alone(spark, tables, scratch):
     before = spark_rows(store.read_landing(spark, scratch, "laps"))
     after = spark_rows(store.upsert_sessions(laps.where(F.lit(False)), scratch, "laps"))
     assert after == before == spark_rows(laps)
+
+
+def test_a_model_is_trained_once_and_keeps_its_settings(spark, monkeypatch):
+    few = ml.TrainSettings(model=ml.BoostedTrees(rounds=3))
+    root = sf_dir("sf0.001")
+    metrics = spark_rows(jobs.train_position_model(spark, root, few))
+    monkeypatch.setattr(ml, "train_bundle", None)  # from here on, training would fail
+    assert spark_rows(jobs.train_position_model(spark, root, few)) == metrics
+    assert jobs.predict_races(spark, root, settings=few).count() > 0
+    assert jobs.feature_importance(spark, root, settings=few).count() > 0
+
+
+def test_a_collected_year_is_replaced_whole(spark, tables, scratch):
+    from gridcast.sources import store
+    facts = {n: getattr(tables, n) for n in store.STORED_TABLES}
+    store.collect_seasons(facts, f"{scratch}/seasons", [2024], ["Race"])
+    after = store.collect_seasons(facts, f"{scratch}/seasons", [2024], ["Practice"]).collect()
+    assert "pit_stops" not in {r.table_name for r in after}
