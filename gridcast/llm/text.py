@@ -55,22 +55,19 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base modulo 2^64, and their inverses."""
-    if not _powers or n > max(_powers):
-        size = max(PIECE_BYTES + 2, n)
-
+    if not _powers or len(_powers[0]) < n:
         def run(base: int) -> np.ndarray:
-            factors = np.full(size, base % 2**64, dtype=np.uint64)
+            factors = np.full(max(PIECE_BYTES + 2, n), base % 2**64, dtype=np.uint64)
             factors[0] = 1
             return np.multiply.accumulate(factors)
 
-        _powers.clear()
-        _powers[size] = run(_BASE), run(pow(_BASE, -1, 2**64))
-    return tuple(p[:n] for p in _powers[size])
+        _powers[:] = run(_BASE), run(pow(_BASE, -1, 2**64))
+    return _powers[0][:n], _powers[1][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
