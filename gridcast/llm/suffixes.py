@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridcast.llm.blocks import in_blocks, pack, ranges, unpack
-from gridcast.llm.text import Piece, follow, pieces, span_hashes, with_columns
+from gridcast.llm.text import Piece, follow, mix, pieces, span_hashes, with_columns
 
 SORTED_BYTES = 1 << 20
 #: Slices beyond which a bucket is not sorted but divided further, by whole strings.
@@ -64,7 +64,8 @@ def slices(piece: Piece, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     last = np.append(edges[1:], starts) - 1
     edges, last = edges[smallest[edges] >= 0], last[smallest[edges] >= 0]
     place = smallest[edges]
-    return edges, last, hashes[place], follow(span_hashes(sums, edges, last + length), (place - edges).astype(np.uint64))
+    # The smallest of many hashes are all small; mixed again, they spread evenly.
+    return edges, last, mix(hashes[place]), follow(span_hashes(sums, edges, last + length), (place - edges).astype(np.uint64))
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
