@@ -110,27 +110,33 @@ def nystroem(codes: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[n
     for at, found, weight in subsequences(codes, first):
         own = where[word[at]] >= 0
         np.add.at(landmarks, (found[own], where[word[at[own]]]), weight * size[word[at[own]]])
-    kernel = np.zeros((len(first) - 1, len(marks)))
+    kernel = np.zeros((len(first) - 1, len(marks)), dtype=np.float32)
     for at, found, weight in subsequences(codes, first):
-        for i in range(0, len(at), 50_000):
-            part = slice(i, i + 50_000)
+        for i in range(0, len(at), 10_000):
+            part = slice(i, i + 10_000)
             owner = word[at[part]]
             begins = np.flatnonzero(np.diff(owner, prepend=-1))
             kernel[owner[begins]] += weight * np.add.reduceat(landmarks[found[part]], begins, axis=0)
-    kernel *= size[:, None]
-    values, vectors = np.linalg.eigh(kernel[marks])
-    root = vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))
+    kernel *= size[:, None].astype(np.float32)
+    values, vectors = np.linalg.eigh(kernel[marks].astype(float))
+    root = (vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))).astype(np.float32)
     return kernel @ root, landmarks @ root
 
 
-def support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton steps over the rows
-    inside the margin."""
+def support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
+    """A linear machine with squared hinge loss. Each row of ``x`` is an example of
+    both classes, with these weights. Newton steps over those inside the margin, a
+    few thousand rows at a time."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        rows = x[inside] * weight[inside, None]
-        new = np.linalg.solve(rows.T @ x[inside] + penalty * np.eye(len(w)), rows.T @ y[inside])
+        inner, pull = penalty * np.eye(len(w)), np.zeros(len(w))
+        for i in range(0, len(x), 4000):
+            rows = x[i : i + 4000].astype(float)
+            margin = rows @ w
+            for_, against = toxic[i : i + 4000] * (margin < 1), clean[i : i + 4000] * (margin > -1)
+            inner += (rows * (for_ + against)[:, None]).T @ rows
+            pull += rows.T @ (for_ - against)
+        new = np.linalg.solve(inner, pull)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
@@ -183,8 +189,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     telling = np.argsort(b - a, kind="stable")[: LANDMARKS // 2]
     spread = np.linspace(0, len(words) - 1, LANDMARKS // 2).astype(int)
     x, table = nystroem(codes, first, np.unique(np.concatenate([telling, spread])))
-    x = np.column_stack([x, np.ones(len(x))])
-    w = support_vectors(np.concatenate([x, x]), np.repeat([1.0, -1.0], len(x)), np.concatenate([a, b]))
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
+    w = support_vectors(x, a, b)
     model = Model(table @ w[:-1], w[-1], np.zeros(3))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
