@@ -21,13 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 1024
 COLLECT_LIMIT = 4_096
-MAX_PASSES = 16
 # Above this many groups exact_quantiles hands over to grouped_quantile, so
 # per-group counts never pile up on the Spark driver.
 MAX_DRIVER_GROUPS = 10_000
@@ -37,6 +36,15 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(k, df.schema[k].dataType, True) for k in keys]
 
 
+def _bucket(bins: int) -> Column:
+    """The bucket of ``_v`` in the range ``_a`` to ``_b``. Both ends have buckets of
+    their own, so every pass narrows a range, however its values are spread."""
+    v, a, b = F.col("_v"), F.col("_a"), F.col("_b")
+    inner = F.floor((v - a) / (b - a) * F.lit(bins))
+    return (F.when(v == a, 0).when(v == b, bins - 1)
+            .otherwise(F.greatest(F.lit(1), F.least(inner, F.lit(bins - 2))))).cast("int")
+
+
 def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
             targets: dict[tuple, dict], bins: int, collect_limit: int) -> None:
     """Fill targets[(key, rank)]["value"] with the rank-th smallest ``_v`` of
@@ -69,14 +77,13 @@ def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
         return joined.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
 
     settle()
-    for _ in range(MAX_PASSES):
+    while True:
         wide = [(tk, st) for tk, st in targets.items()
                 if st["value"] is None and st["cnt"] > collect_limit]
         if not wide:
             break
         ids = ranges_of(wide)
-        bucket = F.least(F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a"))
-                                 * F.lit(bins)), F.lit(bins - 1)).cast("int")
+        bucket = _bucket(bins)
         hist = (in_ranges(ids).groupBy("_rid", bucket.alias("_bk"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
                      F.max("_v").alias("mx")).collect())
@@ -229,12 +236,11 @@ def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float,
     targets = materialize(targets, "quantile-targets")
 
     wide = (F.col("_cnt") > collect_limit) & (F.col("_a") < F.col("_b"))
-    for _ in range(MAX_PASSES):
+    while True:
         active = targets.where(wide)
         if active.limit(1).count() == 0:
             break
-        bucket = F.least(F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a"))
-                                 * F.lit(bins)), F.lit(bins - 1)).cast("int")
+        bucket = _bucket(bins)
         hist = (vals.join(active.select(*tk, "_a", "_b"), keys)
                 .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
                 .groupBy(*tk, bucket.alias("_bk"))

@@ -38,7 +38,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one partition meet in one task, and only large ones are divided again.
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 

@@ -338,6 +338,18 @@ def test_exact_quantiles_hand_many_groups_to_the_distributed_path(spark, monkeyp
         assert got[g] == pytest.approx(want[g], abs=1e-9)
 
 
+def test_exact_quantiles_of_values_over_hundreds_of_orders_of_magnitude(spark):
+    import numpy as np
+    from gridcast.functions import quantiles
+    values = [s * 10.0**k for k in range(-300, 308, 8) for s in (-1.0, 1.0)]
+    df = spark.createDataFrame([(1, v) for v in values], "g int, v double")
+    want = np.sort(values)
+    got = quantiles.order_statistics(df, "v", [3, 60, 100], collect_limit=140)
+    assert got == {k: want[k] for k in (3, 60, 100)}
+    one = quantiles.grouped_quantile(df, ["g"], "v", 1 / 3, "q", collect_limit=140).first().q
+    assert one == pytest.approx(np.quantile(values, 1 / 3), rel=1e-9)
+
+
 def test_weekend_entrants_of_a_called_off_meeting_come_from_history(spark):
     sess = table(spark, "sessions", [session(1, 1, 1), session(2, 2, 5),
                                      session(3, 3, 9, name="Practice 1", stype="Practice"),

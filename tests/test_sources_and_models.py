@@ -73,6 +73,27 @@ def test_session_files_align_by_header(spark, scratch):
     assert out[12].pressure is None
 
 
+def test_session_files_with_unknown_columns_keep_their_rows(spark, scratch):
+    # Made-up files: an unknown column with quoted commas, a value of the wrong type.
+    with open(f"{scratch}/weather_session_21.csv", "w") as fh:
+        fh.write('note,humidity,air_temperature\n"dry, ""calm""",40.0,20.0\n,,21.0\nx,damp,22.0\n')
+    rows = session_files.read_session_files(spark, scratch, "weather").collect()
+    assert sorted((r.session_key, r.air_temperature, r.humidity) for r in rows) == [
+        (21, 20.0, 40.0), (21, 21.0, None), (21, 22.0, None)]
+    with open(f"{scratch}/weather_session_22.csv", "w") as fh:
+        fh.write("1,2,3\n")
+    with pytest.raises(Exception, match="no header in .*weather_session_22"):
+        session_files.read_session_files(spark, scratch, "weather").collect()
+
+
+def test_an_upsert_writes_one_file_for_a_small_session(spark, tables, scratch):
+    store.upsert_sessions(tables.laps.repartition(8), scratch, "laps")
+    folders = [files for at, _, files in os.walk(scratch) if "session_key=" in at]
+    written = sum(f.endswith(".parquet") for files in folders for f in files)
+    assert len(folders) == tables.laps.select("session_key").distinct().count()
+    assert written <= 1.1 * len(folders)
+
+
 def test_season_store_round_trip_and_rerun(spark, tables, scratch):
     tabs = {n: getattr(tables, n) for n in store.STORED_TABLES}
     first = spark_rows(store.collect_seasons(tabs, scratch))
