@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -156,11 +157,18 @@ class TextEncoder:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@cache
+def _encoder(ranks_file: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, so each starts with what
+    earlier ones learned."""
+    return TextEncoder(Vocabulary.from_file(ranks_file))
+
+
 def _with_encoder(docs: DataFrame, ranks_file: str):
     """Ship the rank file to the executors; a function that loads it there."""
     docs.sparkSession.sparkContext.addFile(ranks_file)
     name = os.path.basename(ranks_file)
-    return lambda: TextEncoder(Vocabulary.from_file(SparkFiles.get(name)))
+    return lambda: _encoder(SparkFiles.get(name))
 
 
 def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", ids_col: str = "token_ids",
