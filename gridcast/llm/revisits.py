@@ -63,6 +63,8 @@ def resolve(records: DataFrame) -> DataFrame:
     renewed = F.map_filter("headers", lambda name, _: name.isin(RENEWED))
     old = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(renewed), name))
     lost = known.where("kind = 'revisit' and (page is null or fetched_at is null)")
-    return (found.join(stored, "response_id", "left")
+    # Revisits without a response are spread by their own ids; they match nothing.
+    found = found.withColumn("spread", F.xxhash64(F.coalesce("response_id", "record_id")))
+    return (found.join(stored.withColumn("spread", F.xxhash64("response_id")), ["spread", "response_id"], "left")
             .select("record_id", "response_id", "outcome", F.when(F.col("outcome") == "resolved", F.map_concat(old, renewed)).alias("headers"))
             .unionByName(lost.select("record_id", F.lit("missing").alias("outcome")), allowMissingColumns=True))
