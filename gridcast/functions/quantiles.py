@@ -3,14 +3,14 @@ column in one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
 task. Here each needed order statistic is found by distributed selection:
-every pass is one grouped aggregate that counts the values of each target's
-current value range in ``bins`` equal buckets (map-side partial counts, so
-the shuffle carries at most targets x bins rows). The bucket holding the
+every pass is one grouped aggregate that counts the values of each wanted
+rank's current value range in ``bins`` equal buckets (map-side partial counts,
+so the shuffle carries at most ranges x bins rows). The bucket holding the
 wanted rank becomes the next range, bounded by the actual smallest and
 largest values in it, so the range strictly shrinks. Once a range holds at
-most ``collect_limit`` values they are fetched and the rank is read off.
-Only per-target counts and at most ``collect_limit`` values per target ever
-reach the Spark driver.
+most ``collect_limit`` values they are gathered and the rank is read off.
+Ranks and counts stay in stored tables, so the same path serves one group and
+millions of them.
 
 Quantile p of n sorted values x0..x(n-1) is at position p(n-1), linearly
 interpolated between its neighbours (pandas, NumPy and SQL quantile_cont).
@@ -18,22 +18,15 @@ interpolated between its neighbours (pandas, NumPy and SQL quantile_cont).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-BINS = 1024
-COLLECT_LIMIT = 4_096
-# Above this many groups exact_quantiles hands over to grouped_quantile, so
-# per-group counts never pile up on the Spark driver.
-MAX_DRIVER_GROUPS = 10_000
 
+from gridcast.session import materialize
 
-def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    return [T.StructField(k, df.schema[k].dataType, True) for k in keys]
+BINS = 256
+COLLECT_LIMIT = 4_096
 
 
 def _bucket(bins: int) -> Column:
@@ -45,106 +38,61 @@ def _bucket(bins: int) -> Column:
             .otherwise(F.greatest(F.lit(1), F.least(inner, F.lit(bins - 2))))).cast("int")
 
 
-def _select(vals: DataFrame, keys: list[str], key_fields: list[T.StructField],
-            targets: dict[tuple, dict], bins: int, collect_limit: int) -> None:
-    """Fill targets[(key, rank)]["value"] with the rank-th smallest ``_v`` of
-    the key's group. Each target starts with its group's value range in
-    "a", "b" and its size in "cnt". Targets that share a value range share
-    one histogram (or one fetch), so each value is bucketed once per pass."""
-    spark: SparkSession = vals.sparkSession
-    rschema = T.StructType([T.StructField("_rid", T.LongType()), *key_fields,
-                            T.StructField("_a", T.DoubleType()),
-                            T.StructField("_b", T.DoubleType())])
-    for st in targets.values():
-        st.setdefault("below", 0)
-        st.setdefault("value", None)
-
-    def settle() -> None:
-        for st in targets.values():
-            if st["value"] is None and st["a"] == st["b"]:
-                st["value"] = st["a"]
+def _values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return df.select(*keys, F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
 
-    def ranges_of(items) -> dict[tuple, int]:
-        ids: dict[tuple, int] = {}
-        for tk, st in items:
-            ids.setdefault((tk[0], st["a"], st["b"]), len(ids))
-        return ids
 
-    def in_ranges(ids: dict[tuple, int]) -> DataFrame:
-        rows = [(rid, *key, a, b) for (key, a, b), rid in ids.items()]
-        rf = F.broadcast(spark.createDataFrame(rows, rschema))
-        joined = vals.join(rf, keys) if keys else vals.crossJoin(rf)
-        return joined.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+def _groups(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """One stored row per group: n, min, max, mean and sample std."""
+    return materialize(vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+        F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std")), "quantile-groups")
 
-    settle()
-    while True:
-        wide = [(tk, st) for tk, st in targets.items()
-                if st["value"] is None and st["cnt"] > collect_limit]
-        if not wide:
-            break
-        ids = ranges_of(wide)
-        bucket = _bucket(bins)
-        hist = (in_ranges(ids).groupBy("_rid", bucket.alias("_bk"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
-                     F.max("_v").alias("mx")).collect())
-        by_rid: dict[int, list] = {}
-        for h in hist:
-            by_rid.setdefault(h["_rid"], []).append(h)
-        for rid in by_rid:
-            by_rid[rid].sort(key=lambda r: r["_bk"])
-        for tk, st in wide:
-            want = tk[1] - st["below"]
-            seen = 0
-            for h in by_rid.get(ids[(tk[0], st["a"], st["b"])], []):
-                if seen + h["c"] > want:
-                    st.update(a=h["mn"], b=h["mx"], below=st["below"] + seen, cnt=h["c"])
-                    break
-                seen += h["c"]
-        settle()
 
-    narrow = [(tk, st) for tk, st in targets.items() if st["value"] is None]
-    if narrow:
-        ids = ranges_of(narrow)
-        got: dict[int, list] = {}
-        for r in in_ranges(ids).select("_rid", "_v").collect():
-            got.setdefault(r["_rid"], []).append(r["_v"])
-        for values in got.values():
-            values.sort()
-        for tk, st in narrow:
-            values = got.get(ids[(tk[0], st["a"], st["b"])], [])
-            st["value"] = values[tk[1] - st["below"]]
+def _select(vals: DataFrame, keys: list[str], groups: DataFrame, ranks: Column,
+            bins: int, collect_limit: int) -> DataFrame:
+    """(keys, _rank, _x): the value at each of ``ranks`` (0-based, an array over the
+    columns of ``groups``) among the sorted ``_v`` of the group. Ranks that share
+    a value range share one histogram, so each value is bucketed once per pass."""
+    span = [*keys, "_a", "_b"]
+    targets = groups.select(*keys, F.explode(F.array_distinct(ranks)).alias("_rank"),
+                            F.col("min").alias("_a"), F.col("max").alias("_b"),
+                            F.col("n").alias("_cnt"), F.lit(0).cast("long").alias("_below"))
+    wide = (F.col("_cnt") > collect_limit) & (F.col("_a") < F.col("_b"))
 
+    def within(ranges: DataFrame) -> DataFrame:
+        return vals.join(ranges.select(*span).distinct(), keys).where(
+            (F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
 
-def _values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-
+    while not (active := targets.where(wide)).isEmpty():
+        before = Window.partitionBy(*span).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+        hist = (within(active).groupBy(*span, _bucket(bins).alias("_bk"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
+                .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0))))
+        want = F.col("_rank") - F.col("_below")
+        chosen = (active.select(*span, "_rank", "_below").join(hist, span)
+                  .where((F.col("_before") <= want) & (want < F.col("_before") + F.col("_c")))
+                  .select(*keys, "_rank", F.col("_mn").alias("_a"), F.col("_mx").alias("_b"),
+                          F.col("_c").alias("_cnt"), (F.col("_below") + F.col("_before")).alias("_below")))
+        targets = materialize(targets.where(~wide).unionByName(chosen), "quantile-targets")
 
-def _many_group_quantiles(df: DataFrame, keys: list[str], value: str,
-                          probs: Sequence[float], moments: bool) -> DataFrame:
-    """exact_quantiles for very many groups: every figure stays distributed."""
-    vals = _values(df, keys, value)
-    out = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"),
-                                  F.max("_v").alias("max"), F.avg("_v").alias("mean"),
-                                  F.stddev_samp("_v").alias("std"))
-    for i, p in enumerate(probs):
-        out = out.join(grouped_quantile(vals, keys, "_v", p, f"q{i}"), keys)
-    extra = ["min", "max", "mean", "std"] if moments else []
-    return out.select(*keys, "n", *[f"q{i}" for i in range(len(probs))], *extra)
+    narrow = targets.where("_a < _b")
+    gathered = within(narrow).groupBy(*span).agg(F.sort_array(F.collect_list("_v")).alias("_vs"))
+    place = (F.col("_rank") - F.col("_below") + 1).cast("int")
+    picked = narrow.join(gathered, span).select(*keys, "_rank", F.element_at("_vs", place).alias("_x"))
+    return targets.where("_a = _b").select(*keys, "_rank", F.col("_a").alias("_x")).unionByName(picked)
 
 
 def order_statistics(df: DataFrame, value: str, ranks: Sequence[int],
                      bins: int = BINS, collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
     """The rank-th smallest non-null value (0-based) of a column, for each
     rank; ranks outside 0..n-1 are left out."""
-    vals = _values(df, [], value)
-    st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                  F.max("_v").alias("hi")).first()
-    n = st["n"]
-    targets = {((), r): {"a": st["lo"], "b": st["hi"], "cnt": n}
-               for r in set(ranks) if 0 <= r < n}
-    _select(vals, [], [], targets, bins, collect_limit)
-    return {tk[1]: s["value"] for tk, s in targets.items()}
+    vals = _values(df.select(F.lit(0).alias("_g"), value), ["_g"], value)
+    wanted = F.filter(F.array(*[F.lit(r).cast("long") for r in ranks]),
+                      lambda r: (r >= 0) & (r < F.col("n")))
+    found = _select(vals, ["_g"], _groups(vals, ["_g"]), wanted, bins, collect_limit)
+    return {r["_rank"]: r["_x"] for r in found.collect()}
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -153,120 +101,28 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     moments: bool = False) -> DataFrame:
     """Per group of ``keys``: n (non-null count) and one column ``q<i>`` per
     probability, the exact linearly interpolated quantile of ``value``.
-    Groups with no non-null value are absent. With ``moments`` the first
-    pass also yields min, max, mean and sample std, saving a scan."""
-    spark: SparkSession = df.sparkSession
+    Groups with no non-null value, or with a null key, are absent. With
+    ``moments`` also min, max, mean and sample std, at no extra scan."""
     keys = list(keys)
     vals = _values(df, keys, value)
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi"), F.avg("_v").alias("_mean"),
-                                    F.stddev_samp("_v").alias("_std"))
-    stats = stats.limit(MAX_DRIVER_GROUPS + 1).collect()
-    if len(stats) > MAX_DRIVER_GROUPS:
-        return _many_group_quantiles(df, keys, value, probs, moments)
-    groups = []
-    targets: dict[tuple, dict] = {}
-    for row in stats:
-        key = tuple(row[k] for k in keys)
-        n = row["_n"]
-        plan = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_rank = int(math.floor(pos))
-            frac = pos - lo_rank
-            hi_rank = min(lo_rank + 1, n - 1)
-            plan.append((lo_rank, hi_rank, frac))
-            for r in (lo_rank, hi_rank):
-                targets.setdefault((key, r), {"a": row["_lo"], "b": row["_hi"], "cnt": n})
-        groups.append((key, n, plan))
-
-    key_fields = _key_fields(df, keys)
-    _select(vals, keys, key_fields, targets, bins, collect_limit)
-
-    extra = ("min", "max", "mean", "std") if moments else ()
-    out_fields = [*key_fields, T.StructField("n", T.LongType())] + [
-        T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))] + [
-        T.StructField(m, T.DoubleType()) for m in extra]
-    by_key = {tuple(r[k] for k in keys): r for r in stats}
-    rows = []
-    for key, n, plan in groups:
-        qs = []
-        for lo_rank, hi_rank, frac in plan:
-            lo = targets[(key, lo_rank)]["value"]
-            hi = targets[(key, hi_rank)]["value"]
-            qs.append(lo + (hi - lo) * frac if frac else lo)
-        r = by_key[key]
-        more = (r["_lo"], r["_hi"], r["_mean"], r["_std"]) if moments else ()
-        rows.append((*key, n, *qs, *more))
-    return spark.createDataFrame(rows, T.StructType(out_fields))
-
-
-GROUP_BINS = 64
-GROUP_COLLECT_LIMIT = 512
+    groups = _groups(vals, keys)
+    last = F.col("n") - 1
+    places = [F.lit(float(p)) * last for p in probs]
+    pairs = [(F.floor(at), F.least(F.floor(at) + 1, last)) for at in places]
+    found = _select(vals, keys, groups, F.array(*[r for pair in pairs for r in pair]), bins, collect_limit)
+    # A group has two ranks per probability at most.
+    by_rank = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_x"))).alias("_at"))
+    quantiles = []
+    for i, (at, pair) in enumerate(zip(places, pairs)):
+        low, high = (F.element_at("_at", r) for r in pair)
+        share = at - F.floor(at)
+        quantiles.append(F.when(share > 0, low + (high - low) * share).otherwise(low).alias(f"q{i}"))
+    extra = ["min", "max", "mean", "std"] if moments else []
+    return groups.join(by_rank, keys).select(*keys, "n", *quantiles, *extra)
 
 
 def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, p: float,
-                     name: str, bins: int = GROUP_BINS,
-                     collect_limit: int = GROUP_COLLECT_LIMIT) -> DataFrame:
-    """Per group of ``keys`` (groups with a non-null value): the exact
-    quantile ``p`` of ``value``, linearly interpolated, as column ``name``.
-
-    For very many groups at once, each of any size. Every step is a grouped
-    aggregate or a join on the group keys, so a hot group is split by
-    partial aggregation and AQE skew handling instead of landing in one
-    task: per group the two order statistics around p(n-1) are narrowed by
-    histogram passes until their value range holds at most
-    ``collect_limit`` values, and only then are those values gathered.
-    """
-    from gridcast.session import materialize
-
-    keys = list(keys)
-    tk = keys + ["_which"]
-    vals = _values(df, keys, value)
-    st = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"),
-                                 F.max("_v").alias("_b"))
-    pos = F.lit(float(p)) * (F.col("_n") - 1)
-    st = st.withColumns({"_klo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
-    st = st.withColumn("_khi", F.least(F.col("_klo") + 1, F.col("_n") - 1))
-    targets = st.select(*keys, F.explode(F.array(
-        F.struct(F.lit(0).alias("_which"), F.col("_klo").alias("_rank")),
-        F.struct(F.lit(1).alias("_which"), F.col("_khi").alias("_rank")))).alias("_t"),
-        "_a", "_b", F.col("_n").alias("_cnt"), F.lit(0).cast("long").alias("_below"))
-    targets = targets.select(*keys, "_t._which", "_t._rank", "_a", "_b", "_cnt", "_below")
-    targets = materialize(targets, "quantile-targets")
-
-    wide = (F.col("_cnt") > collect_limit) & (F.col("_a") < F.col("_b"))
-    while True:
-        active = targets.where(wide)
-        if active.limit(1).count() == 0:
-            break
-        bucket = _bucket(bins)
-        hist = (vals.join(active.select(*tk, "_a", "_b"), keys)
-                .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-                .groupBy(*tk, bucket.alias("_bk"))
-                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
-                     F.max("_v").alias("_mx")))
-        w = Window.partitionBy(*tk).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        want = F.col("_rank") - F.col("_below")
-        chosen = (hist.join(active.select(*tk, "_rank", "_below"), tk)
-                  .where((F.col("_before") <= want) & (want < F.col("_before") + F.col("_c")))
-                  .select(*tk, "_rank", F.col("_mn").alias("_a"), F.col("_mx").alias("_b"),
-                          F.col("_c").alias("_cnt"),
-                          (F.col("_below") + F.col("_before")).alias("_below")))
-        targets = materialize(targets.where(~wide).unionByName(chosen), "quantile-targets")
-
-    single = targets.where(F.col("_a") == F.col("_b")).select(*tk, F.col("_a").alias("_x"))
-    narrow = targets.where(F.col("_a") < F.col("_b"))
-    picked = (vals.join(narrow.select(*tk, "_a", "_b", "_rank", "_below"), keys)
-              .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-              .groupBy(*tk, "_rank", "_below")
-              .agg(F.sort_array(F.collect_list("_v")).alias("_vs"))
-              .select(*tk, F.element_at("_vs", (F.col("_rank") - F.col("_below") + 1)
-                                        .cast("int")).alias("_x")))
-    found = single.unionByName(picked)
-    lo = found.where(F.col("_which") == 0).select(*keys, F.col("_x").alias("_lo"))
-    hi = found.where(F.col("_which") == 1).select(*keys, F.col("_x").alias("_hi"))
-    return (st.select(*keys, "_frac").join(lo, keys).join(hi, keys)
-            .select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
-                    .alias(name)))
+                     name: str, bins: int = BINS,
+                     collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+    """Per group of ``keys``: the exact quantile ``p`` of ``value`` as column ``name``."""
+    return exact_quantiles(df, keys, value, (p,), bins, collect_limit).select(*keys, F.col("q0").alias(name))

@@ -22,6 +22,9 @@ from gridcast.operators.sessions import link_qualifying
 from gridcast.schemas import FEATURES
 
 S, D, M = "session_key", "driver_number", "meeting_key"
+# Raise this whenever a feature changes: stored feature tables and models of
+# another version are not used again.
+VERSION = 1
 # Sizes of the rolling windows of recent results.
 ROLLING_WINDOWS = (3, 5, 10)
 

@@ -318,8 +318,9 @@ FEATURE_INPUTS = ("sessions", "drivers", "laps", "positions", "weather", "pit_st
 
 def _features(t, rebuild: bool = False) -> DataFrame:
     """The feature table of these inputs, stored in the shared folder under a
-    signature of the input files and read back: jobs that start from the
-    feature table build it once, and any change to an input builds anew."""
+    signature of the input files and the version of the feature definitions, and
+    read back: jobs that start from the feature table build it once, and any
+    change to an input or a definition builds anew."""
     if rebuild or "features" not in t.stored:
         sig = input_signature(t.spark, [f"{t.root.rstrip('/')}/{n}.parquet"
                                         for n in FEATURE_INPUTS])
@@ -328,7 +329,7 @@ def _features(t, rebuild: bool = False) -> DataFrame:
             return features.feature_matrix(t.sessions, t.drivers, t.laps, t.positions,
                                            t.weather, t.pit_stops)
 
-        t.stored["features"] = stored_stage(build, t.spark, "features", sig, rebuild)
+        t.stored["features"] = stored_stage(build, t.spark, f"features-{features.VERSION}", sig, rebuild)
     return t.stored["features"]
 
 
@@ -428,7 +429,7 @@ def trained(t, settings: ml.TrainSettings | None = None) -> ml.TrainedBundle:
     shared folder with its metrics and settings; later jobs load it from there."""
     settings = settings or ml.TrainSettings()
     sig = input_signature(t.spark, [f"{t.root.rstrip('/')}/{n}.parquet" for n in FEATURE_INPUTS])
-    path = f"{shared_root(t.spark)}/gridcast-bundle-{sig}-{ml.settings_key(settings)}"
+    path = f"{shared_root(t.spark)}/gridcast-bundle-{features.VERSION}-{sig}-{ml.settings_key(settings)}"
     if not path_exists(t.spark, f"{path}/settings/_SUCCESS"):
         ml.store_trained(ml.train_bundle(_features(t), t.sessions, settings), settings, path)
     return ml.load_trained(t.spark, path)
@@ -460,7 +461,7 @@ def prepare_training(spark: SparkSession, root: str) -> DataFrame:
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Train/test split of the labelled feature rows, latest rows as test."""
     t = load(spark, root)
-    return ml.holdout_split(ml.prepare_training(_features(t)), t.sessions)
+    return ml.holdout_split(ml.labelled(_features(t)), t.sessions)
 
 
 def scale_features(spark: SparkSession, root: str, scaler: str = "standard") -> DataFrame:

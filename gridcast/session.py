@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,7 +47,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for stored stages and checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or a checkpoint dir set
-    earlier); set a fresh local one only where the session names none.
+    earlier). A local session that names none gets a fresh local folder; on a
+    cluster that is an error, as executors would not see each other's files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -56,6 +58,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a random subfolder; its parent is the root given.
         return os.path.dirname(current.rstrip("/"))
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="gridcast-")
     sc.setCheckpointDir(root)
     return root

@@ -8,17 +8,16 @@ order, late and repeated. Three kinds of streaming query keep up with them:
   sessions would;
 * leaderboard: per (session, driver) the latest non-null position by event
   time, a ``max`` of (date, position) structs, which is order-independent;
-* counters: per (session, driver) the set of lap numbers seen, and per
-  session the set of weather reading times, so repeats and re-polls count
-  once (``count_distinct`` is not allowed on a stream).
+* counters: each (session, driver, lap number) and each (session, reading
+  time) once, so repeats and re-polls do not count. Every such key has a state
+  row of its own, so a busy session spreads over all tasks.
 
 Results must equal their batch twins whatever the arrival order, so there
 is no watermark and no state expiry: a leader may have a single position
 row for a whole race. State is bounded by running one query per set of live
-sessions. Aggregates run in complete mode into ``foreachBatch`` sinks that
-replace a small result table; ranking and totals are read from those tables
-in batch. Every query checkpoints, so a restart resumes without loss or
-double counting.
+sessions. A micro-batch stores only the keys that it changed, in a folder of
+its own; ranking and totals are read from those folders in batch. Every query
+checkpoints, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridcast import schemas
 from gridcast.functions.columns import latest_non_null
@@ -45,19 +45,22 @@ def source(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def _replace_table(path: str):
+def _store_changes(path: str):
+    """A sink with one folder per micro-batch. A batch that runs again replaces its
+    own folder only, and readers never meet a table that is being rewritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
-def _run(query_builder, checkpoint: str, once: bool, sink) -> None:
+def _run(query_builder, checkpoint: str, once: bool, sink) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(
         processingTime="30 seconds")
     q = writer.start()
     if once:
         q.awaitTermination()
+    return q
 
 
 @dataclass
@@ -75,44 +78,49 @@ class LiveFolders:
         return f"{self.base}/snapshots/{table}"
 
 
-def run_leaderboard(positions: DataFrame, folders: LiveFolders, once: bool = True) -> None:
-    """Latest non-null position per (session, driver), complete mode."""
+def run_leaderboard(positions: DataFrame, folders: LiveFolders, once: bool = True) -> StreamingQuery:
+    """Latest non-null position per (session, driver), stored when it changes."""
     agg = positions.groupBy(S, D).agg(latest_non_null().alias("latest"))
-    _run(agg.writeStream.outputMode("complete"), folders.checkpoint("leaderboard"), once,
-         _replace_table(folders.result("leaderboard")))
+    return _run(agg.writeStream.outputMode("update"), folders.checkpoint("leaderboard"), once,
+                _store_changes(folders.result("leaderboard")))
 
 
-def run_lap_sets(laps: DataFrame, folders: LiveFolders, once: bool = True) -> None:
-    """Set of lap numbers per (session, driver), complete mode."""
-    agg = laps.groupBy(S, D).agg(F.collect_set("lap_number").alias("laps"))
-    _run(agg.writeStream.outputMode("complete"), folders.checkpoint("lap_sets"), once,
-         _replace_table(folders.result("lap_sets")))
+def run_lap_sets(laps: DataFrame, folders: LiveFolders, once: bool = True) -> StreamingQuery:
+    """Every (session, driver, lap number), stored when first seen."""
+    new = laps.select(S, D, "lap_number").dropDuplicates()
+    return _run(new.writeStream.outputMode("append"), folders.checkpoint("lap_sets"), once,
+                _store_changes(folders.result("lap_sets")))
 
 
-def run_reading_sets(weather: DataFrame, folders: LiveFolders, once: bool = True) -> None:
-    """Set of reading times per session, complete mode."""
-    agg = weather.groupBy(S).agg(F.collect_set("date").alias("dates"))
-    _run(agg.writeStream.outputMode("complete"), folders.checkpoint("reading_sets"), once,
-         _replace_table(folders.result("reading_sets")))
+def run_reading_sets(weather: DataFrame, folders: LiveFolders, once: bool = True) -> StreamingQuery:
+    """Every (session, reading time), stored when first seen."""
+    new = weather.select(S, "date").dropDuplicates()
+    return _run(new.writeStream.outputMode("append"), folders.checkpoint("reading_sets"), once,
+                _store_changes(folders.result("reading_sets")))
 
 
 def run_snapshots(stream: DataFrame, table: str, folders: LiveFolders,
-                  once: bool = True) -> None:
+                  once: bool = True) -> StreamingQuery:
     """Each micro-batch replaces the stored rows of the sessions it holds."""
     path = folders.snapshot(table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert_sessions(batch, path, table)
 
-    _run(stream.writeStream.outputMode("append"), folders.checkpoint(f"snapshot_{table}"),
-         once, upsert)
+    return _run(stream.writeStream.outputMode("append"), folders.checkpoint(f"snapshot_{table}"),
+                once, upsert)
+
+
+def latest_positions(spark: SparkSession, folders: LiveFolders) -> DataFrame:
+    """(session, driver, latest) over all changes stored so far."""
+    changes = spark.read.parquet(folders.result("leaderboard"))
+    return changes.groupBy(S, D).agg(F.max("latest").alias("latest"))
 
 
 def leaderboard(spark: SparkSession, folders: LiveFolders, top: int = 10) -> DataFrame:
     """(session, rank, driver, position, date): drivers ranked by their
     latest position, ties by driver, first ``top`` per session."""
-    latest = spark.read.parquet(folders.result("leaderboard")).where(
-        F.col("latest").isNotNull())
+    latest = latest_positions(spark, folders).where(F.col("latest").isNotNull())
     w = Window.partitionBy(S).orderBy(F.col("latest.position"), D)
     ranked = latest.select(S, F.row_number().over(w).alias("rank"), D,
                            F.col("latest.position").cast("int").alias("position"),
@@ -122,9 +130,9 @@ def leaderboard(spark: SparkSession, folders: LiveFolders, top: int = 10) -> Dat
 
 def lap_counts(spark: SparkSession, folders: LiveFolders) -> DataFrame:
     """(session, laps, drivers): distinct (driver, lap) and distinct drivers."""
-    sets = spark.read.parquet(folders.result("lap_sets"))
-    return sets.groupBy(S).agg(F.sum(F.size("laps")).cast("long").alias("laps"),
-                               F.count(F.lit(1)).alias("drivers"))
+    drivers = spark.read.parquet(folders.result("lap_sets")).groupBy(S, D).agg(
+        F.count("lap_number").alias("laps"))
+    return drivers.groupBy(S).agg(F.sum("laps").alias("laps"), F.count(F.lit(1)).alias("drivers"))
 
 
 def session_summary(spark: SparkSession, folders: LiveFolders) -> DataFrame:
@@ -132,11 +140,11 @@ def session_summary(spark: SparkSession, folders: LiveFolders) -> DataFrame:
     laps or positions; the leader is the driver whose latest position is 1
     (smallest number if several)."""
     counts = lap_counts(spark, folders)
-    board = spark.read.parquet(folders.result("leaderboard"))
+    board = latest_positions(spark, folders)
     leaders = board.groupBy(S).agg(
         F.min(F.when(F.col("latest.position") == 1, F.col(D))).alias("leader"))
-    readings = spark.read.parquet(folders.result("reading_sets")).select(
-        S, F.size("dates").cast("long").alias("readings"))
+    readings = spark.read.parquet(folders.result("reading_sets")).groupBy(S).agg(
+        F.count("date").alias("readings"))
     keys = counts.select(S).unionByName(board.select(S)).distinct()
     out = (keys.join(counts, S, "left").join(leaders, S, "left").join(readings, S, "left"))
     return out.select(S, F.coalesce("laps", F.lit(0)).cast("long").alias("laps"),
@@ -145,17 +153,17 @@ def session_summary(spark: SparkSession, folders: LiveFolders) -> DataFrame:
 
 
 def monitor(spark: SparkSession, landing: dict[str, str], folders: LiveFolders,
-            once: bool = True, files_per_trigger: int | None = None) -> None:
+            once: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start (or, with ``once``, run to the end of what has landed) every live
-    query over the landing folders of laps, positions and weather."""
+    query over the landing folders of laps, positions and weather. Returns the
+    queries, to watch or stop them."""
     laps = source(spark, landing["laps"], "laps", files_per_trigger)
     positions = source(spark, landing["positions"], "positions", files_per_trigger)
     weather = source(spark, landing["weather"], "weather", files_per_trigger)
-    for table, stream in (("laps", laps), ("positions", positions), ("weather", weather)):
-        run_snapshots(stream, table, folders, once)
-    run_lap_sets(laps, folders, once)
-    run_leaderboard(positions, folders, once)
-    run_reading_sets(weather, folders, once)
+    streams = {"laps": laps, "positions": positions, "weather": weather}
+    return [*(run_snapshots(stream, table, folders, once) for table, stream in streams.items()),
+            run_lap_sets(laps, folders, once), run_leaderboard(positions, folders, once),
+            run_reading_sets(weather, folders, once)]
 
 
 LIVE_LEADERBOARD_SQL = """

@@ -322,10 +322,9 @@ def test_text_durations_are_read_as_seconds(spark):
     assert kept == [90.5, 91.25, 95.0]
 
 
-def test_exact_quantiles_hand_many_groups_to_the_distributed_path(spark, monkeypatch):
+def test_exact_quantiles_of_several_groups(spark):
     import numpy as np
     from gridcast.functions import quantiles
-    monkeypatch.setattr(quantiles, "MAX_DRIVER_GROUPS", 2)
     rng = np.random.default_rng(5)
     groups = {g: rng.normal(50, 10, 40 + 7 * g) for g in range(5)}
     df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs],
@@ -362,6 +361,56 @@ def test_weekend_entrants_of_a_called_off_meeting_come_from_history(spark):
     assert out == {(1, 7): False, (2, 8): False, (3, 9): False, (4, 7): True}
 
 
+SEASON = "year int, driver_number long, avg_position double, quality_consistency double"
+
+
+def test_estimated_grid_blends_season_and_venue(spark):
+    sess = table(spark, "sessions", [session(1, 1, 1, year=2022), session(2, 2, 2, year=2023),
+                                     session(3, 3, 3, year=2024)])
+    posn = table(spark, "positions", [pos(1, 7, 2), pos(2, 7, 4, day=2, m=2), pos(3, 7, 20, day=3, m=3)])
+    form = spark.createDataFrame([(2024, 7, 6.0, 1.0), (2024, 8, 3.5, 1.0)], SEASON)
+    out = {r.driver_number: (r.w, r.estimated_grid)
+           for r in scoring.estimated_grid(sess, posn, form).collect()}
+    # 0.6 * 6 + 0.4 * mean(2, 4) = 4.8; a driver new to the venue keeps the season mean.
+    assert out == {7: (0.4, 4), 8: (0.0, 3)}
+
+
+def test_adaptive_score_with_and_without_laps(spark):
+    sess = table(spark, "sessions", [session(1, 1, 1), session(2, 2, 2)])
+    laps = table(spark, "laps", [lap(1, 1, 1, 90.0), lap(1, 2, 1, 92.0)])
+    form = spark.createDataFrame([(2024, 1, 2.0, 4.0), (2024, 2, 6.0, 2.0)], SEASON)
+    out = {(r.meeting_key, r.driver_number): r for r in
+           scoring.adaptive_score(sess, laps, table(spark, "positions", []), form).collect()}
+    # No session named 'Qualifying': everyone starts tenth.
+    assert [out[1, d].branch for d in (1, 2)] == ["weekend"] * 2 and out[1, 1].grid == out[1, 2].grid == 10
+    assert out[1, 1].score == pytest.approx(0.35 * 9 / 19 + 0.2 * 1 / 19)
+    assert out[1, 2].score == pytest.approx(0.35 * 9 / 19 + 0.25 + 0.2 * 5 / 19 + 0.2 * 0.5)
+    assert [(out[2, d].branch, out[2, d].grid, out[2, d].predicted_rank) for d in (1, 2)] == [
+        ("history", 2, 1), ("history", 6, 2)]
+    assert out[2, 1].score == pytest.approx(0.75 * 1 / 19)
+    assert out[2, 2].score == pytest.approx(0.75 * 5 / 19 + 0.25 * 0.5)
+
+
+def test_season_fallback_modes(spark):
+    sess = table(spark, "sessions", [session(1, 1, 1, year=2025), session(3, 3, 3, year=2024),
+                                     session(2, 1, 2, "Practice 1", "Practice", year=2025)])
+    rows = [(2, 1, 10), (1, 2, 10), (1, 3, 9), (3, 4, 10)]  # session, driver, laps
+    laps = table(spark, "laps", [lap(s, d, n, 90.0) for s, d, many in rows for n in range(many)])
+    posn = table(spark, "positions", [pos(3, 4, 1, day=3, m=3)])
+    found = {mode: {(r.year, r.driver_number): r.quality_consistency
+                    for r in season.season_fallback(sess, laps, posn, mode).collect()}
+             for mode in ("all_laps", "race_laps")}
+    assert found == {"all_laps": {(2025, 1): 0.5, (2025, 2): 0.5}, "race_laps": {(2025, 2): 3.0}}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    from types import SimpleNamespace
+    from gridcast.session import shared_root
+    context = SimpleNamespace(master="spark://head:7077", getConf=dict, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context))
+
+
 def test_venue_lookup_by_key_or_name_and_empty_latest(spark):
     from gridcast.operators import sessions as sess
     rows = table(spark, "sessions", [

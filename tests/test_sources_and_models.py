@@ -146,6 +146,43 @@ def test_streams_equal_batch_and_survive_restart(spark, tables, scratch):
     assert counts == {r.session_key: (r.laps, r.drivers) for r in batch}
 
 
+def test_monitor_keeps_snapshots_and_summary_over_a_restart(spark, tables, scratch):
+    landing = {n: f"{scratch}/landing/{n}" for n in ("laps", "positions", "weather")}
+    folders = live.LiveFolders(f"{scratch}/state")
+    one, two = (r[0] for r in tables.laps.select("session_key").distinct().orderBy("session_key").limit(2).collect())
+    both = F.col("session_key").isin(one, two)
+
+    def land(name, rows):
+        rows.write.mode("append").parquet(landing[name])
+
+    land("laps", tables.laps.where((F.col("session_key") == one) & (F.col("lap_number") <= 3)))
+    for name in ("positions", "weather"):
+        land(name, getattr(tables, name).where(F.col("session_key") == one))
+    assert not any(q.isActive for q in live.monitor(spark, landing, folders))
+    # Later the first session is fetched again as a whole, and the second arrives.
+    for name in landing:
+        land(name, getattr(tables, name).where(both))
+    live.monitor(spark, landing, folders)
+    for name in landing:
+        stored = store.read_landing(spark, folders.snapshot(name), name)
+        assert spark_rows(stored) == spark_rows(getattr(tables, name).where(both))
+    got = {r.session_key: (r.laps, r.readings) for r in live.session_summary(spark, folders).collect()}
+    laps, readings = (
+        {r[0]: r[1] for r in getattr(tables, name).where(both).groupBy("session_key").agg(F.count_distinct(*keys)).collect()}
+        for name, keys in (("laps", ["driver_number", "lap_number"]), ("weather", ["date"])))
+    assert got == {k: (laps[k], readings.get(k, 0)) for k in (one, two)}
+
+
+def test_a_new_feature_version_builds_the_table_anew(spark, monkeypatch):
+    def folder():
+        return os.path.dirname(jobs._features(load(spark, sf_dir("sf0.001"))).inputFiles()[0])
+
+    old = folder()
+    assert folder() == old
+    monkeypatch.setattr(features, "VERSION", "next")
+    assert folder() != old
+
+
 @pytest.fixture(scope="module")
 def feature_rows(spark):
     t = load(spark, sf_dir("sf0.01"))
