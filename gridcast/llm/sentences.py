@@ -1,8 +1,14 @@
 """Removal of passages that repeat across documents, by runs of sentences.
 
-Every run of several consecutive sentences is hashed. Of a run that occurs more
-than once, in one document or many, the first occurrence stays; the sentences of
-all others go.
+Texts are marked where sentences begin. Longer sentences get more marks inside: of
+any ``WINDOW`` words in a row without a beginning, the one with the smallest hash.
+So the marks within a passage follow from its own words, whatever surrounds it.
+
+A run leads from mark to mark and holds a few whole sentences or ``LEAST`` words. Of
+a run that occurs more than once, in one document or many, the first occurrence
+stays; all others go. Every passage of more than 50 words holds a run, even if no
+sentence begins or ends in it: LEAST + 3 * WINDOW - 2 words are enough, and one more
+where only one of the copies begins a sentence.
 """
 
 from __future__ import annotations
@@ -11,71 +17,105 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import ALPHANUMERIC, LOWER, Piece, follow, pieces, span_hashes, with_columns
+from gridcast.llm.text import ALPHANUMERIC, LOWER, Piece, pieces, powers, span_hashes, with_columns
+
+WINDOW, LEAST = 12, 16
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _SPACE = np.isin(np.arange(256), list(b" \t\r\x0b\x0c\n"))
 
 
-def sentences(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the sentences with a word, and each text's first.
+def sentences(piece: Piece, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the sentences with a word, and the number of their first word.
     A sentence ends at a line end, or at white space after a full stop, question or
-    exclamation mark. Its hash is that of its lower-cased words."""
-    data, offsets = piece.data, piece.offsets
+    exclamation mark."""
+    data = piece.data
     after = np.zeros(len(data) + 1, dtype=bool)  # a sentence begins here
     after[1:-1] = _STOPS[data[:-1]] & _SPACE[data[1:]] if len(data) else False
     after[1:] |= data == 10
-    after[offsets] = True
+    after[piece.offsets] = True
     starts = np.flatnonzero(after[:-1])
     ends = np.append(starts[1:], len(data))
-    words, word_ends, _ = piece.words(ALPHANUMERIC)
     first_word = np.searchsorted(words, np.append(starts, len(data)))
     filled = np.diff(first_word) > 0
-    starts, ends, first_word = starts[filled], ends[filled], first_word[:-1][filled]
+    return starts[filled], ends[filled], first_word[:-1][filled]
+
+
+def runs(piece: Piece, run_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all runs: from each mark the shortest one onwards and
+    the shortest one back. A text too short for a run is one as a whole. The hash is
+    that of the lower-cased words."""
+    words, word_ends, bounds = piece.words(ALPHANUMERIC)
+    count = len(words)
+    if not count:
+        return words, words, np.zeros(0, np.uint64)
+    starts, ends, opening = sentences(piece, words)
     hashes = span_hashes(piece.prefix_hashes(LOWER), words, word_ends)
-    place = np.arange(len(words)) - np.repeat(first_word, np.diff(np.append(first_word, len(words))))
-    keys = follow(hashes, place.astype(np.uint64))
-    return starts, ends, np.add.reduceat(keys, first_word) if len(words) else keys, np.searchsorted(starts, offsets)
+    marked = np.zeros(count + 1, dtype=bool)
+    marked[opening] = marked[count] = True
+    if count >= WINDOW:
+        ranks = np.where(marked[:-1], np.uint64(0), hashes | np.uint64(1))
+        marked[np.arange(count - WINDOW + 1) + np.lib.stride_tricks.sliding_window_view(ranks, WINDOW).argmin(axis=1)] = True
+    marks, edges = np.flatnonzero(marked), np.append(opening, count)
+
+    begin = marks[:-1]
+    limit = bounds[np.searchsorted(bounds, begin, "right")]  # where the text ends
+    stop = np.append(marks, count + 1)[np.searchsorted(marks, begin + LEAST)]
+    at = np.searchsorted(begin, opening)
+    few = np.append(edges, np.full(run_length, count + 1))[run_length : run_length + len(opening)]
+    stop[at] = np.minimum(stop[at], few)
+    onward = stop <= limit
+
+    end = marks[1:]
+    limit = bounds[np.searchsorted(bounds, end - 1, "right") - 1]  # where the text begins
+    start = np.append(marks, -1)[np.searchsorted(marks, end - LEAST, "right") - 1]
+    at = np.searchsorted(end, edges[1:])
+    few = np.append(np.full(run_length, -1), edges)[1 : len(edges)]
+    start[at] = np.maximum(start[at], few)
+    start = np.where(np.isin(end, bounds), np.maximum(start, limit), start)
+    back = start >= limit
+
+    pairs = np.unique(np.concatenate([begin[onward] * (count + 1) + stop[onward], start[back] * (count + 1) + end[back]]))
+    first, last = np.divmod(pairs, count + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(count)[0], dtype=np.uint64)])
+    from_byte, to_byte = words.copy(), np.append(words, 0)
+    from_byte[opening] = starts
+    to_byte[edges[1:]] = ends
+    return from_byte[first], to_byte[last], span_hashes(sums, first, last)
 
 
 def span_keys(docs: DataFrame, run_length: int, id_col: str, text_col: str) -> DataFrame:
-    """(key, doc, at): each run of ``run_length`` sentences and where it begins."""
+    """(key, doc, at): each run and its place in the text, first byte * 2^32 + end."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column(1)):
-                _, _, keys, first = sentences(piece)
-                if len(keys) < run_length:
-                    continue
-                text = np.repeat(np.arange(len(piece)), np.diff(first))
-                spans = keys[: len(keys) - run_length + 1]
-                for k in range(1, run_length):
-                    spans = follow(spans, keys[k : len(keys) - run_length + 1 + k])
-                whole = np.flatnonzero(text[: len(spans)] == text[run_length - 1 :])
+                starts, ends, keys = runs(piece, run_length)
+                text = np.searchsorted(piece.offsets, starts, "right") - 1
+                begin = piece.offsets[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(spans[whole].view(np.int64)), batch.column(0).take(pa.array(text[whole] + piece.first)),
-                     pa.array((whole - first[text[whole]]).astype(np.int32))], names=["key", "doc", "at"])
+                    [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text + piece.first)),
+                     pa.array((starts - begin << 32) + ends - begin)], names=["key", "doc", "at"])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"key long, doc {id_type}, at int")
+    return docs.select(id_col, text_col).mapInArrow(run, f"key long, doc {id_type}, at long")
 
 
-def remove_repeats(docs: DataFrame, run_length: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, run_length: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, and two more columns:
-    n_sentences and n_removed.
+    n_sentences and n_removed (sentences cut in whole or in part).
 
     The first occurrence of a run is the one in the row of smallest id, earliest in
     the text. Rows with the same id, null ids among them, count as one document at
-    the same place, so plain copies of a row are treated alike. Texts with fewer
-    sentences than a run, empty and null texts come back unchanged."""
+    the same place, so plain copies of a row are treated alike. Texts shorter than a
+    run go if they equal an earlier one; empty and null texts come back unchanged."""
     kept = docs.drop("n_sentences", "n_removed")
     spans = span_keys(docs, run_length, id_col, text_col)
-    firsts = (spans.groupBy("key").agg(F.count("*").alias("times"), F.min(F.struct("doc", "at")).alias("first"))
-              .where("times > 1").select("key", "first"))
-    repeats = (spans.join(firsts, "key").where(~F.struct("doc", "at").eqNullSafe(F.col("first")))
+    place = F.rank().over(Window.partitionBy("key").orderBy("doc", "at"))
+    repeats = (spans.withColumn("place", place).where("place > 1")
                .groupBy("doc").agg(F.collect_set("at").alias("__repeats")))
     joined = kept.join(repeats, kept[id_col].eqNullSafe(repeats["doc"]), "left").drop("doc")
     names = kept.columns
@@ -85,20 +125,21 @@ def remove_repeats(docs: DataFrame, run_length: int = 3, id_col: str = "doc_id",
         for batch in batches:
             for piece in pieces(batch.column(text_at)):
                 rows = batch.slice(piece.first, len(piece))
-                starts, ends, _, first = sentences(piece)
+                starts, ends, _ = sentences(piece, piece.words(ALPHANUMERIC)[0])
+                first = np.searchsorted(starts, piece.offsets)
                 texts = rows.column(text_at).to_pylist()
                 removed = np.zeros(len(piece), dtype=np.int64)
                 for i, found in enumerate(rows.column(len(names)).to_pylist()):
                     if not found:
                         continue
-                    gone = np.zeros(first[i + 1] - first[i], dtype=bool)
+                    begin, end = piece.offsets[i], piece.offsets[i + 1]
+                    keep = np.ones(end - begin, dtype=bool)
                     for at in found:
-                        gone[at : at + run_length] = True
-                    keep = np.ones(piece.offsets[i + 1] - piece.offsets[i], dtype=bool)
-                    for k in np.flatnonzero(gone) + first[i]:
-                        keep[starts[k] - piece.offsets[i] : ends[k] - piece.offsets[i]] = False
-                    texts[i] = piece.data[piece.offsets[i] : piece.offsets[i + 1]][keep].tobytes().decode("utf-8", "replace")
-                    removed[i] = gone.sum()
+                        keep[at >> 32 : at & 0xFFFFFFFF] = False
+                    texts[i] = piece.data[begin:end][keep].tobytes().decode("utf-8", "replace")
+                    gone = np.concatenate([[0], np.cumsum(~keep)])
+                    own = slice(first[i], first[i + 1])
+                    removed[i] = (gone[ends[own] - begin] > gone[starts[own] - begin]).sum()
                 columns = rows.columns[: len(names)]
                 columns[text_at] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(first), pa.int64()), pa.array(removed)],

@@ -164,6 +164,29 @@ def test_repeated_passages_keep_their_first_occurrence(docs):
     assert found[9].text.strip() == "One more sentence." and found[4].text is None
 
 
+@pytest.mark.parametrize("breaks, size", [((), 51), ((), 400), ((70,), 140), ((0, 100), 100), ((0, 60, 120), 120)])
+def test_long_passages_of_few_sentences_go(spark, breaks, size):
+    # Made up: invented words, with one passage in both texts of a pair and a short text that is there twice.
+    rng = random.Random(size)
+    words = lambda n: ["".join(rng.choices("aeiourstln", k=7)) for _ in range(n)]
+    rows = []
+    for i in range(0, 40, 2):
+        passage = words(size)
+        shared = " ".join(w + "." * (k + 1 in breaks) for k, w in enumerate(passage))
+        rows += [(i + k, " ".join(words(30)) + "." * (0 in breaks) + f" {shared} " + " ".join(words(30)), passage) for k in (0, 1)]
+    found = {r.doc_id: r.text for r in sentences.remove_repeats(spark.createDataFrame(
+        [r[:2] for r in rows] + [(100, "Only these words."), (101, "Only these words.")], "doc_id long, text string")).collect()}
+    assert (found[100], found[101]) == ("Only these words.", "")
+    for i, text, passage in rows:
+        left = re.findall(r"\w+", found[i])
+        if i % 2 == 0:
+            assert found[i] == text
+        else:
+            assert len(left) - 60 <= min(size - sentences.LEAST, 4 * sentences.WINDOW)
+            assert set(re.findall(r"\w+", text)) - set(passage) <= set(left)
+            assert 0 not in breaks or not set(passage) & set(left)
+
+
 def test_quality_votes(spark, docs):
     found = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(found) == 11 and found[4].base_failed and not found[3].kept
