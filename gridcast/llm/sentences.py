@@ -88,20 +88,21 @@ def runs(piece: Piece, run_length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def span_keys(docs: DataFrame, run_length: int, id_col: str, text_col: str) -> DataFrame:
-    """(key, doc, at): each run and its place in the text, first byte * 2^32 + end."""
+    """(key, doc, body, at): each run, the id and hash of its text, and its place there,
+    first byte * 2^32 + end."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(1)):
+            for piece in pieces(batch.column(2)):
                 starts, ends, keys = runs(piece, run_length)
                 text = np.searchsorted(piece.offsets, starts, "right") - 1
-                begin = piece.offsets[text]
+                begin, row = piece.offsets[text], pa.array(text + piece.first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(text + piece.first)),
-                     pa.array((starts - begin << 32) + ends - begin)], names=["key", "doc", "at"])
+                    [pa.array(keys.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row),
+                     pa.array((starts - begin << 32) + ends - begin)], names=["key", "doc", "body", "at"])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"key long, doc {id_type}, at long")
+    return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(run, f"key long, doc {id_type}, body long, at long")
 
 
 def remove_repeats(docs: DataFrame, run_length: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,15 +110,17 @@ def remove_repeats(docs: DataFrame, run_length: int = 2, id_col: str = "doc_id",
     n_sentences and n_removed (sentences cut in whole or in part).
 
     The first occurrence of a run is the one in the row of smallest id, earliest in
-    the text. Rows with the same id, null ids among them, count as one document at
-    the same place, so plain copies of a row are treated alike. Texts shorter than a
-    run go if they equal an earlier one; empty and null texts come back unchanged."""
+    the text. Rows that share an id, null ids among them, are told apart by a hash of
+    the text; only plain copies of a row count as one document and are treated alike.
+    Texts shorter than a run go if they equal an earlier one; empty and null texts come
+    back unchanged."""
     kept = docs.drop("n_sentences", "n_removed")
     spans = span_keys(docs, run_length, id_col, text_col)
-    place = F.rank().over(Window.partitionBy("key").orderBy("doc", "at"))
+    place = F.rank().over(Window.partitionBy("key").orderBy("doc", "body", "at"))
     repeats = (spans.withColumn("place", place).where("place > 1")
-               .groupBy("doc").agg(F.collect_set("at").alias("__repeats")))
-    joined = kept.join(repeats, kept[id_col].eqNullSafe(repeats["doc"]), "left").drop("doc")
+               .groupBy("doc", "body").agg(F.collect_set("at").alias("__repeats")))
+    same = kept[id_col].eqNullSafe(repeats["doc"]) & (F.xxhash64(kept[text_col]) == repeats["body"])
+    joined = kept.join(repeats, same, "left").select(*(kept[f"`{c}`"] for c in kept.columns), "__repeats")
     names = kept.columns
     text_at = names.index(text_col)
 

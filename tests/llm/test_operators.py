@@ -187,6 +187,15 @@ def test_long_passages_of_few_sentences_go(spark, breaks, size):
             assert 0 not in breaks or not set(passage) & set(left)
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    passage = "This passage is here for the first time. It comes back in other rows of the table. "
+    own = "Nothing in this text occurs anywhere else at all. So each of its words has to stay. Number "
+    rows = [(i, own.replace(" ", f" {n}{i} ")) for i in (None, 5) for n in "ab"] + [(i, f"{passage}Row {i}.") for i in (None, 5, 6)]
+    found = Counter(r.text for r in sentences.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert all(found[text] == 1 for _, text in rows[:4])
+    assert sum(passage in text for text in found) == 1
+
+
 def test_quality_votes(spark, docs):
     found = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(found) == 11 and found[4].base_failed and not found[3].kept
