@@ -18,6 +18,8 @@ arcs that its own texts can take, and all its texts are read at once, left to ri
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,21 @@ GROWTH, DISCOUNT = 0.85, 0.9
 _END, _SINGLE = np.uint64(0x5851F42D4C957F2D), np.uint64(1)
 
 
+def squeeze(data: bytes) -> bytes:
+    """``data`` with rare bytes in more bits than common ones; fast, as only runs of
+    one byte are looked for."""
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return coder.compress(data) + coder.flush()
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    return squeeze(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+
+
 def sequences(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the 1, 2 ... ``order`` tokens ending at each token (zero where the text
     has fewer before it), and where each text begins. The last token is an end mark."""
@@ -52,7 +69,7 @@ def sequences(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.
     return keys, first
 
 
-def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, learned_from: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, learned (whether the model's counts include
     it), n_tokens, n_known (tokens that occur in the training texts), train_tokens,
     base_score (log10 probability by single words) and score (by the automaton).
@@ -74,21 +91,21 @@ def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "
         return pa.table({
             "shard": pa.array([k for k, _, _ in parts], pa.int32()),
             "block": pa.array([table["__block"][0].as_py()] * len(parts), pa.int32()),
-            "keys": pa.array([pack(found[a:b]) for _, a, b in parts], pa.binary()),
-            "times": pa.array([times[a:b].tobytes() for _, a, b in parts], pa.binary())})
+            "keys": pa.array([squeeze(pack(found[a:b])) for _, a, b in parts], pa.binary()),
+            "times": pa.array([pack_counts(times[a:b]) for _, a, b in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         """The count of each sequence over all blocks; on the first row also how many
         training tokens, and different ones, this shard has."""
-        keys = [unpack(x) for x in table["keys"].to_pylist()]
+        keys = [unpack(zlib.decompress(x)) for x in table["keys"].to_pylist()]
         found, where = np.unique(np.concatenate(keys), return_inverse=True)
-        times = np.concatenate([np.frombuffer(x, "<u4") for x in table["times"].to_pylist()])
+        times = np.concatenate([unpack_counts(x) for x in table["times"].to_pylist()])
         total = np.bincount(where, times, len(found)).astype("<u4")
         words = total[(found & _SINGLE) == 1]
         replies = np.split(total[where], np.cumsum([len(k) for k in keys])[:-1])
         rest = [0] * (len(keys) - 1)
         return pa.table({"block": table["block"], "shard": table["shard"],
-                         "times": pa.array([r.tobytes() for r in replies], pa.binary()),
+                         "times": pa.array([pack_counts(r) for r in replies], pa.binary()),
                          "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
                          "distinct": pa.array([int((words > 0).sum()), *rest], pa.int64())})
 
@@ -96,7 +113,7 @@ def score(docs: DataFrame, learned_from: Column, order: int = 2, id_col: str = "
         """Read all texts of a block with the arcs it was sent."""
         keys, first = sequences(texts["text"], order)
         tokens, distinct = replies["all_tokens"][0].as_py(), replies["all_distinct"][0].as_py()
-        arcs = np.concatenate([np.frombuffer(x, "<u4") for x in replies.sort_by("shard")["times"].to_pylist()])
+        arcs = np.concatenate([unpack_counts(x) for x in replies.sort_by("shard")["times"].to_pylist()])
         times = arcs[np.unique(np.concatenate(keys), return_inverse=True)[1]].reshape(order, -1).astype(float)
         root = chance = (times[0] + 1) / (tokens + distinct + 1)
         for n in range(1, order):

@@ -208,21 +208,24 @@ def test_quality_votes(spark, docs):
     assert all(kept[i] == (i < 100) for i in kept)
 
 
-def test_language_model(spark, docs):
+@pytest.mark.parametrize("settings, order", [({}, 3), ({"order": 2}, 2), ({"order": 4}, 4)])
+def test_language_model(spark, docs, settings, order):
     tokens = [(i, [*t.lower().split(), None]) for i, t in rows_of(docs)]
     learned = [t for i, t in tokens if i is not None and i % 2 == 0]
-    one, two = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
+    one = Counter(w for t in learned for w in t)
+    seen = Counter(tuple(t[k : k + n]) for n in range(1, order + 1) for t in learned for k in range(len(t) - n + 1))
     total, distinct = sum(one.values()), len(one)
     expected = []
     for i, t in tokens:
         base = [(one[w] + 1) / (total + distinct + 1) for w in t]
-        score = [base[0]]
+        score = list(base)
         for k in range(1, len(t)):
-            before = one[t[k - 1]]
-            price = language_model.DISCOUNT * before ** (language_model.GROWTH - 1) if before else 1
-            score.append((1 - price) * (two[t[k - 1], t[k]] / before if before else 0) + price * base[k])
+            for n in range(1, min(order, k + 1)):
+                before = seen[tuple(t[k - n : k])]
+                price = language_model.DISCOUNT * before ** (language_model.GROWTH - 1) if before else 1
+                score[k] = (1 - price) * (seen[tuple(t[k - n : k + 1])] / before if before else 0) + price * score[k]
         expected.append((i or 0, len(t), sum(one[w] > 0 for w in t), total, np.log10(base).sum(), np.log10(score).sum()))
-    found = language_model.score(docs, F.col("doc_id") % 2 == 0).collect()
+    found = language_model.score(docs, F.col("doc_id") % 2 == 0, **settings).collect()
     found = [(r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found]
     np.testing.assert_allclose(sorted(found), sorted(expected), rtol=1e-9)
 
