@@ -161,6 +161,16 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def linked_fingerprints(docs: DataFrame, shingle: int, distance: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The id and fingerprint of each row, and (fingerprint, least, root): each distinct
+    fingerprint with its smallest id and its class."""
+    marked = materialize(with_fingerprints(docs.select(id_col, text_col), shingle, text_col).drop(text_col), "fingerprints")
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "distinct-fingerprints")
+    roots = components(links(distinct.select("fingerprint"), distance))
+    return marked, distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, fingerprint (signed 64-bit) and component_id,
@@ -170,11 +180,7 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, distance: int = 3,
     Repeated rows and equal texts share a class. Null ids are ignored when the
     smallest is sought; a class of null ids only has a null component_id. Copies are
     counted once: the search sees each distinct fingerprint a single time."""
-    marked = materialize(with_fingerprints(docs.select(id_col, text_col), shingle, text_col).drop(text_col), "fingerprints")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "distinct-fingerprints")
-    roots = components(links(distinct.select("fingerprint"), distance))
-    joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    marked, joined = linked_fingerprints(docs, shingle, distance, id_col, text_col)
     smallest = joined.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = materialize(joined.join(smallest, "root").select("fingerprint", "component_id"), "duplicate-classes")
     return marked.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
@@ -183,14 +189,12 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, distance: int = 3,
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near duplicates: one with the smallest
-    id. A class of null ids only keeps one row of each fingerprint."""
-    classes = near_duplicate_classes(docs, shingle, distance, id_col, text_col)
-    stay = (classes.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(F.col(id_col).alias("__id"))
-            .agg(F.min("fingerprint").alias("__fingerprint")))
-    named = docs.where(F.col(id_col).isNotNull()).join(stay, F.col(id_col) == F.col("__id"))
-    once = Window.partitionBy("__id").orderBy(F.xxhash64(text_col))
-    named = named.withColumn("__row", F.row_number().over(once)).where("__row = 1")
-    nameless = with_fingerprints(docs.where(F.col(id_col).isNull()), shingle, text_col, "__fingerprint")
-    alone = classes.where(F.col("component_id").isNull()).select(F.col("fingerprint").alias("__fingerprint")).distinct()
-    nameless = nameless.join(alone, "__fingerprint").dropDuplicates(["__fingerprint"])
-    return named.select(docs.columns).unionByName(nameless.select(docs.columns))
+    id. Different texts that share an id are told apart by their fingerprints."""
+    _, joined = linked_fingerprints(docs, shingle, distance, id_col, text_col)
+    first = F.min(F.struct(F.col("least").isNull().alias("nameless"), "least", "fingerprint"))
+    chosen = materialize(joined.groupBy("root").agg(first.alias("first")).select(
+        F.col("first.least").alias("__least"), F.col("first.fingerprint").alias("__chosen")), "chosen-documents")
+    marked = with_fingerprints(docs, shingle, text_col, "__fingerprint")
+    found = marked.join(chosen, (marked["__fingerprint"] == chosen["__chosen"]) & marked[id_col].eqNullSafe(chosen["__least"]))
+    once = Window.partitionBy("__chosen").orderBy(F.xxhash64(text_col))
+    return found.withColumn("__row", F.row_number().over(once)).where("__row = 1").select(docs.columns)

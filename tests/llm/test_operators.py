@@ -128,6 +128,14 @@ def test_one_document_of_each_class_stays(docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({c for _, c in classes})
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    # Made up: four unlike texts, two of them under one id and two without, and a copy of each.
+    texts = [" ".join(f"{c}{k * k}" for k in range(60)) for c in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), *((7 + k, t) for k, t in enumerate(texts[:3])), (None, texts[3])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_row(kept, "doc_id", "text") == Counter([(1, texts[0]), (1, texts[1]), (9, texts[2]), (None, texts[3])])
+
+
 def test_components_of_a_long_chain(spark):
     found = components.components(spark.range(1, 60).selectExpr("id as a", "id - 1 as b")).collect()
     assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(1, 60)}
