@@ -11,7 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontamination, language_model, quality, sentences, simhash, suffixes, token_counts, toxicity
+from gridcast.llm import (alignment, bpe, decontamination, language_model, packing, quality, ranked_search, sentences, simhash,
+                          suffixes, token_counts, toxicity)
+from gridcast.session import materialize
+
+
+#: Special tokens of the byte-level vocabulary, which its rank file leaves out.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +82,25 @@ def document_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats in strings of 200 bytes, and a digest of the rest."""
     return suffixes.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes in training sequences of 1,024 tokens."""
+    return packing.pack(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), special=SPECIAL).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how far each
+    document's linked tokens agree with those of the whole corpus."""
+    found = alignment.align(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"))
+    digests = found.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    return alignment.link_agreement(materialize(digests, "alignment"), tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
