@@ -69,10 +69,10 @@ def query_blocks(found: DataFrame, limit: int = BLOCK_TERMS) -> Iterator[DataFra
     blocks = -(-total // limit)
     while blocks > 1:
         block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-        largest = found.groupBy(block).agg(F.count("*").alias("n"), F.count_distinct(F.struct("item")).alias("items"))
-        if blocks >= 64 * items or largest.where((F.col("n") > limit) & (F.col("items") > 1)).isEmpty():
-            for k in range(blocks):
-                yield found.where(block == k)
+        sizes = found.groupBy(block.alias("block")).agg(F.count("*").alias("n"), F.count_distinct(F.struct("item")).alias("items")).collect()
+        if blocks >= 64 * items or all(r.n <= limit or r["items"] == 1 for r in sizes):
+            for r in sizes:
+                yield found.where(block == r.block)
             return
         blocks *= 2
     if total:
