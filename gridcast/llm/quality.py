@@ -3,7 +3,9 @@
 Each rule looks at one property of a text and votes good, bad or abstains.
 Expectation-maximisation finds how often each rule votes which way on good and on
 bad documents, without labels. A document is kept if, given all its votes, it is
-probably good; no single rule can reject it alone.
+probably good. Good texts get few bad votes: the fit may explain only a small share
+of a rule's bad votes by good documents. So a kind of bad text that just one rule
+notices is still told apart, while votes to abstain never count against a text.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ RULES: list[tuple[str, str, float, float]] = [
     ("letters", "1 - n_letters / greatest(word_chars, 1)", 0.3, 0.15),
 ]
 
+#: The least share of a rule's bad votes that fall on bad documents.
+BAD_VOTES_RIGHT = 0.99
+
 
 def _flags(characters: str) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -119,13 +124,14 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarr
     belief that a document is bad if any rule says so."""
     good = np.where((patterns == 0).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
-        score = np.zeros((2, len(patterns)))
-        for side, share in enumerate((1 - good, good)):
-            weight = share * counts
-            score[side] = np.log(weight.sum() + 1)
-            for votes_of in patterns.T:
-                table = np.bincount(votes_of, weight, 3) + 0.1
-                score[side] += np.log(table / table.sum())[votes_of]
+        weight = np.stack([1 - good, good]) * counts
+        score = np.log(weight.sum(axis=1, keepdims=True) + 1) + np.zeros_like(weight)
+        for votes_of in patterns.T:
+            table = np.stack([np.bincount(votes_of, w, 3) for w in weight])
+            mistaken = max(0.0, table[1, 0] - (1 - BAD_VOTES_RIGHT) * table[:, 0].sum())
+            table[:, 0] += mistaken, -mistaken
+            table += 0.1
+            score += np.log(table / table.sum(axis=1, keepdims=True))[:, votes_of]
         new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -700, 700)))
         if np.abs(new - good).max(initial=0) < 1e-9:
             return new

@@ -204,6 +204,21 @@ def test_rows_that_share_an_id_keep_their_own_text(spark):
     assert sum(passage in text for text in found) == 1
 
 
+def test_quality_measures_equal_plain_counts(spark, docs):
+    # Made up: repeated lines and words, signs, and white space of other kinds.
+    odd = ["a b\n\n a b\na b\n#", "x y z x y z x\x0by", "çà\xa0là <b> | çà\xa0là <b> |\n \n", "a a a a", "\r\n#$%\r\n#$%"]
+    texts = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 200)), "doc_id long, text string"))
+    expected = Counter()
+    for i, text in rows_of(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in range(3)}
+        expected[i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                 len(repeated)] += 1
+    assert by_row(quality.measures(texts), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words") == expected
+
+
 def test_quality_votes(spark, docs):
     found = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(found) == 11 and found[4].base_failed and not found[3].kept
