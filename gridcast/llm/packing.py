@@ -31,6 +31,8 @@ Pattern = tuple[tuple[int, ...], int]
 
 #: Rounds of the least-squares fit. What it leaves unfitted goes to best fit.
 FIT_ROUNDS = 100
+#: Rows of three numbers that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 #: Shares of the fitted repeats that a plan may keep.
 SHARES = (1.0, 0.95, 0.9, 0.8, 0.5, 0.0)
 
@@ -207,6 +209,8 @@ def pack(docs: DataFrame, ranks_file: str, size: int = 1024, end_id: int = 2, sp
     # Ranks among all pieces of a length: those of earlier tasks come first.
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_part.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    if per_part.count() <= BROADCAST_ROWS:  # one row per task and length; more are joined by a shuffle
+        bases = F.broadcast(bases)
     ranked = made.join(bases, ["part", "length"]).withColumn("rank", F.col("base") + F.col("place"))
     return (ranked.join(F.broadcast(table), "length")
             .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("stop")))
