@@ -127,7 +127,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarr
         weight = np.stack([1 - good, good]) * counts
         score = np.log(weight.sum(axis=1, keepdims=True) + 1) + np.zeros_like(weight)
         for votes_of in patterns.T:
-            table = np.stack([np.bincount(votes_of, w, 3) for w in weight])
+            table = np.stack([np.bincount(votes_of, w, 3) for w in weight]).astype(float)
             mistaken = max(0.0, table[1, 0] - (1 - BAD_VOTES_RIGHT) * table[:, 0].sum())
             table[:, 0] += mistaken, -mistaken
             table += 0.1
