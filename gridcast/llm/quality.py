@@ -1,11 +1,10 @@
 """Document quality by weak supervision.
 
 Each rule looks at one property of a text and votes good, bad or abstains.
-Expectation-maximisation finds how often each rule votes which way on good and on
-bad documents, without labels. A document is kept if, given all its votes, it is
-probably good. Good texts get few bad votes: the fit may explain only a small share
-of a rule's bad votes by good documents. So a kind of bad text that just one rule
-notices is still told apart, while votes to abstain never count against a text.
+Expectation-maximisation finds, without labels, how often each rule votes which way on
+good documents and on each kind of bad ones. There is one kind per rule, as bad texts
+differ: one in capitals passes most rules. A document is kept if, given its votes, it
+is probably good. An abstention counts for nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ RULES: list[tuple[str, str, float, float]] = [
 ]
 
 #: The least share of a rule's bad votes that fall on bad documents.
-BAD_VOTES_RIGHT = 0.99
+BAD_VOTES_RIGHT = 0.9
 
 
 def _flags(characters: str) -> np.ndarray:
@@ -118,25 +117,29 @@ def votes() -> Column:
                      for _, value, bad, good in RULES])
 
 
-def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300) -> np.ndarray:
     """The probability that a document with each vote pattern is good, by
-    expectation-maximisation over (patterns, their counts). It starts from the
-    belief that a document is bad if any rule says so."""
-    good = np.where((patterns == 0).any(axis=1), 0.1, 0.9)
+    expectation-maximisation over (patterns, their counts). The good come first, then
+    a kind of bad document for each rule, which begins with those it votes bad."""
+    bad = patterns == 0
+    doubt = np.where(bad.any(axis=1), 0.9, 0.1)
+    kinds = np.where(bad.any(axis=1, keepdims=True), bad, 1.0)
+    share = np.vstack([1 - doubt, (kinds / kinds.sum(axis=1, keepdims=True)).T * doubt])
     for _ in range(rounds):
-        weight = np.stack([1 - good, good]) * counts
-        score = np.log(weight.sum(axis=1, keepdims=True) + 1) + np.zeros_like(weight)
+        weight = share * counts
+        score = np.log(weight.sum(axis=1, keepdims=True) + 0.1) + np.zeros_like(weight)
         for votes_of in patterns.T:
-            table = np.stack([np.bincount(votes_of, w, 3) for w in weight]).astype(float)
-            mistaken = max(0.0, table[1, 0] - (1 - BAD_VOTES_RIGHT) * table[:, 0].sum())
-            table[:, 0] += mistaken, -mistaken
+            table = np.stack([np.bincount(votes_of, w, 3) for w in weight])[:, :2].astype(float)
+            table[0, 0] = min(table[0, 0], (1 - BAD_VOTES_RIGHT) * table[:, 0].sum())
             table += 0.1
-            score += np.log(table / table.sum(axis=1, keepdims=True))[:, votes_of]
-        new = 1 / (1 + np.exp(np.clip(score[0] - score[1], -700, 700)))
-        if np.abs(new - good).max(initial=0) < 1e-9:
-            return new
-        good = new
-    return good
+            said = np.log(table / table.sum(axis=1, keepdims=True))
+            score += np.where(votes_of < 2, said[:, np.minimum(votes_of, 1)], 0.0)
+        new = np.exp(score - score.max(axis=0, initial=-np.inf))
+        new /= new.sum(axis=0)
+        if np.abs(new - share).max(initial=0) < 1e-9:
+            break
+        share = new
+    return share[0]
 
 
 def judge(docs: DataFrame, threshold: float = 0.5, min_words: int = 50, id_col: str = "doc_id",
