@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,26 +54,44 @@ def read_payloads(spark: SparkSession, folder: str, endpoint: str,
     unknown = [f for f in filters if f not in ep.filters]
     if unknown:
         raise ValueError(f"{endpoint}: unknown filter(s): {', '.join(unknown)}")
-    schema = schemas.TABLES[ep.table]
-
-    # Each element of a file's array is parsed on its own, with all columns, so a
-    # bad record never takes the good ones of its file with it. A file that is no
-    # JSON array is one bad record.
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
-    elements = files.select(
-        F.col("_metadata.file_name").alias("file_name"), "value",
-        F.from_json("value", "array<string>").alias("found"))
-    whole = F.when(F.startswith(F.ltrim("value"), F.lit("[")), F.col("found"))
-    records = elements.select("file_name", F.explode(F.coalesce(whole, F.array("value"))).alias("record"))
-    typed = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = records.withColumn("row", F.from_json("record", typed, {
-        "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}))
-    bad = F.col("row").isNull() | F.col(f"row.{CORRUPT}").isNotNull()
-    rows = parsed.where(~bad).select(*[F.col(f"row.{name}") for name in schema.fieldNames()])
+    parsed = parse_records(spark, folder, ep.table)
+    bad = F.col("row").isNull()
+    rows = parsed.where(~bad).select("row.*")
     for name, value in filters.items():
         if value is not None:
             rows = rows.where(F.col(name) == F.lit(value))
-    return rows, parsed.where(bad).select("file_name", "record")
+    # A file that is no JSON array is one bad record.
+    record = F.when(F.col("readable"), F.col("record")).otherwise(F.col("content"))
+    rejects = parsed.where(bad & (F.col("record").isNotNull() | ~F.col("readable")))
+    return rows, rejects.select("file_name", record.alias("record"))
+
+
+def once(value: Column) -> Column:
+    """``value`` as a generated column. Spark then parses it once, not again for every
+    field that a later step takes from it."""
+    return F.explode(F.array(value))
+
+
+def parse_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Every record of the table's payload files under ``folder``, parsed on its own, so
+    a bad one never takes the good ones of its file with it: file_path, file_name,
+    readable (the file is a JSON array), content (its text where it is not), record
+    (the record's text) and row (its columns, null where a value does not fit). A
+    file without records has one line with neither record nor row."""
+    schema = schemas.TABLES[table]
+    typed = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"), "value",
+        once(F.when(F.startswith(F.ltrim("value"), F.lit("[")), F.from_json("value", "array<string>"))).alias("found"))
+    readable = F.col("found").isNotNull()
+    records = files.select(
+        "file_path", "file_name", readable.alias("readable"), F.when(~readable, F.col("value")).alias("content"),
+        F.explode_outer("found").alias("record"))
+    parsed = F.from_json("record", typed, {"columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT})
+    good = F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
+    return records.select("*", once(parsed).alias("parsed")).select(
+        "file_path", "file_name", "readable", "content", "record",
+        F.when(good, F.struct(*[F.col(f"parsed.{name}") for name in schema.fieldNames()])).alias("row"))
 
 
 def land_records(df: DataFrame, folder: str, by: str = "session_key") -> None:
