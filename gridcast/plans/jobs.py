@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
-                                season, sessions, weekend)
+                                season, sessions, standings, strategy, weekend)
 from gridcast.schemas import FEATURES
 from gridcast.session import input_signature, shared_root, stored_stage
 from gridcast.sources.store import path_exists
@@ -188,6 +188,32 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
                                    t.pit_stops)
 
 
+# --- how races unfolded, and what was known before them ----------------------------
+
+def race_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's race divided into stints at pit stops, with length and pace."""
+    t = load(spark, root)
+    return strategy.race_stints(t.sessions, t.laps, t.pit_stops)
+
+
+def safety_car_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of laps in which a race's whole field was slow, with the stops under them."""
+    t = load(spark, root)
+    return strategy.safety_car_periods(t.sessions, t.laps, t.pit_stops)
+
+
+def pre_race_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Championship points and places of each race's drivers and teams before the start."""
+    t = load(spark, root)
+    return standings.pre_race_standings(t.sessions, t.drivers, t.positions)
+
+
+def reliability_history(spark: SparkSession, root: str) -> DataFrame:
+    """How often each entrant and their team failed to finish earlier races."""
+    t = load(spark, root)
+    return standings.reliability_history(t.sessions, t.drivers, t.laps, t.positions)
+
+
 # --- season form -----------------------------------------------------------------
 
 def season_performance(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same, sf_dir
 from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
-                                season, sessions, weekend)
+                                season, sessions, standings, strategy, weekend)
 from gridcast.plans import jobs, stages
 from gridcast.streaming import live
 
@@ -83,6 +83,10 @@ PAIRS = [
     (stages.scan_seasons, stages.SCAN_SEASONS_SQL),
     (stages.calendar_weekend_forecast, stages.CALENDAR_WEEKEND_FORECAST_SQL),
     (jobs.lap_time_series, profile.LAP_TIME_SERIES_SQL),
+    (jobs.race_stints, strategy.RACE_STINTS_SQL),
+    (jobs.safety_car_periods, strategy.SAFETY_CAR_PERIODS_SQL),
+    (jobs.pre_race_standings, standings.PRE_RACE_STANDINGS_SQL),
+    (jobs.reliability_history, standings.RELIABILITY_HISTORY_SQL),
     (jobs.weekend_score_accuracy, scoring.WEEKEND_SCORE_ACCURACY_SQL),
 ]
 
