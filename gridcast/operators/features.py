@@ -219,6 +219,24 @@ ZERO_DEFAULTS = ("total_laps", "races_completed", "podium_rate", "win_rate", "ra
                  "num_pit_stops", "total_pit_time")
 
 
+def pre_race_features(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, positions: DataFrame,
+                      entrants: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """``entrants`` (session, driver) with what is known of them before the start:
+    qualifying, and the form of the driver, the team and the teammates. Features
+    without a value are null."""
+    res = results if results is not None else career_results(sessions, positions)
+    quali = (link_qualifying(sessions)
+             .join(qualifying_rank(sessions, laps).withColumnRenamed(S, "qualifying_session_key"),
+                   "qualifying_session_key")
+             .select(S, D, "qualifying_position", "qualifying_best_lap"))
+    return (entrants
+            .join(quali, [S, D], "left")
+            .join(driver_history(sessions, drivers, positions, entrants, res), [S, D], "left")
+            .join(rolling_form(sessions, drivers, positions, entrants, res), [S, D], "left")
+            .join(team_history(sessions, drivers, positions, entrants, res).drop("team_name"),
+                  [S, D], "left"))
+
+
 def feature_matrix(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
                    positions: DataFrame, weather: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Race entrants left-joined with the label and every feature part."""
@@ -229,18 +247,9 @@ def feature_matrix(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
     label = finals.select(S, D, F.col("last_position").alias("final_position"))
     res = career_results(sessions, positions, finals)
     laps_r = laps.join(races, S, "left_semi")
-    quali = (link_qualifying(sessions)
-             .join(qualifying_rank(sessions, laps).withColumnRenamed(S, "qualifying_session_key"),
-                   "qualifying_session_key")
-             .select(S, D, "qualifying_position", "qualifying_best_lap"))
-    out = (entrants
+    out = (pre_race_features(sessions, drivers, laps, positions, entrants, res)
            .join(label, [S, D], "left")
            .join(lap_features(laps_r), [S, D], "left")
-           .join(quali, [S, D], "left")
-           .join(driver_history(sessions, drivers, positions, entrants, res), [S, D], "left")
-           .join(rolling_form(sessions, drivers, positions, entrants, res), [S, D], "left")
-           .join(team_history(sessions, drivers, positions, entrants, res).drop("team_name"),
-                 [S, D], "left")
            .join(weather_features(weather.join(races, S, "left_semi")), S, "left")
            .join(pit_features(pit_stops.join(races, S, "left_semi")), [S, D], "left"))
     zero = {c: F.coalesce(F.col(c), F.lit(0).cast(out.schema[c].dataType)) for c in ZERO_DEFAULTS}

@@ -85,6 +85,7 @@ class TrainSettings:
     shuffle: bool = False
     seed: int = 42
     model: object = field(default=None)
+    features: tuple[str, ...] = FEATURES
 
     def resolved_model(self):
         if self.model is not None:
@@ -244,8 +245,8 @@ def raw_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[f + SCALED for f in FEATURES], outputCol="features",
+def assembler(feature_names=FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=[f + SCALED for f in feature_names], outputCol="features",
                            handleInvalid="keep")
 
 
@@ -256,19 +257,19 @@ class TrainedBundle:
     metrics: DataFrame
 
 
-def build_bundle(train_rows: DataFrame, model, scaler: str = "standard") -> PipelineModel:
+def build_bundle(train_rows: DataFrame, model, scaler: str = "standard", feature_names=FEATURES) -> PipelineModel:
     """Fit medians, scaler statistics and the regressor on the training rows
     (raw features, label final_position) and freeze them into one pipeline."""
-    medians = feature_medians(train_rows)
+    medians = feature_medians(train_rows, feature_names)
     fill = SQLTransformer(statement=fill_statement(medians, ("*",), FILLED))
     filled = fill.transform(train_rows)
-    stats = scaler_statistics(filled.select(*[F.col(f + FILLED).alias(f) for f in FEATURES]),
-                              scaler)
+    stats = scaler_statistics(filled.select(*[F.col(f + FILLED).alias(f) for f in feature_names]),
+                              scaler, feature_names)
     scale = SQLTransformer(statement=scale_statement(stats, ("*",), FILLED, SCALED))
-    data = assembler().transform(scale.transform(filled)).withColumn(
+    data = assembler(feature_names).transform(scale.transform(filled)).withColumn(
         "label", F.col(LABEL).cast("double"))
     fitted = model.estimator().fit(sized_for_training(data))
-    return PipelineModel(stages=[fill, scale, assembler(), fitted])
+    return PipelineModel(stages=[fill, scale, assembler(feature_names), fitted])
 
 
 def train_bundle(feature_rows: DataFrame, sessions: DataFrame,
@@ -283,7 +284,7 @@ def train_bundle(feature_rows: DataFrame, sessions: DataFrame,
     # the metrics; they are stored once so none of those passes redoes the
     # split, and the scored rows likewise for the metrics.
     with_split = materialize(rows.join(split, [S, D]), "train-rows")
-    pipeline = build_bundle(with_split.where(F.col("split") == "train"), model, settings.scaler)
+    pipeline = build_bundle(with_split.where(F.col("split") == "train"), model, settings.scaler, settings.features)
     scored = materialize(score(pipeline, with_split).select(
         S, D, "split", F.col(LABEL).cast("double").alias("actual"),
         F.col("predicted_position").alias("predicted")), "scored")
@@ -293,21 +294,21 @@ def train_bundle(feature_rows: DataFrame, sessions: DataFrame,
 def split_metrics(scored: DataFrame) -> DataFrame:
     """(split, metric, value): rows, mae, rmse, r2, top3_accuracy,
     winner_accuracy, podium_precision per split."""
-    parts = []
-    for name in ("train", "test"):
-        part = scored.where(F.col("split") == name)
-        reg = evaluate.regression_metrics(part)
-        ranks = [("top3_accuracy", evaluate.top_k_accuracy(part, 3)),
-                 ("winner_accuracy", evaluate.winner_accuracy(part)),
-                 ("podium_precision", evaluate.podium_precision(part))]
-        long = reg.select(F.explode(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-            for m in ("rows", "mae", "rmse", "r2")])).alias("x")).select("x.*")
-        for metric, df in ranks:
-            long = long.unionByName(df.where(F.col(S).isNull()).select(
-                F.lit(metric).alias("metric"), F.col("value").cast("double")))
-        parts.append(long.select(F.lit(name).alias("split"), "metric", "value"))
-    return parts[0].unionByName(parts[1])
+    return metric_rows(scored.where("split = 'train'"), "train").unionByName(metric_rows(scored.where("split = 'test'"), "test"))
+
+
+def metric_rows(part: DataFrame, name: str) -> DataFrame:
+    """The metrics of one set of scored rows, named in the column ``split``."""
+    ranks = [("top3_accuracy", evaluate.top_k_accuracy(part, 3)),
+             ("winner_accuracy", evaluate.winner_accuracy(part)),
+             ("podium_precision", evaluate.podium_precision(part))]
+    long = evaluate.regression_metrics(part).select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        for m in ("rows", "mae", "rmse", "r2")])).alias("x")).select("x.*")
+    for metric, df in ranks:
+        long = long.unionByName(df.where(F.col(S).isNull()).select(
+            F.lit(metric).alias("metric"), F.col("value").cast("double")))
+    return long.select(F.lit(name).alias("split"), "metric", "value")
 
 
 def save_bundle(pipeline: PipelineModel, path: str) -> str:
@@ -357,7 +358,8 @@ def importances(pipeline: PipelineModel, top_n: int = 20) -> list[tuple[int, str
     """(rank, feature, importance) by importance descending, ties by name."""
     model = pipeline.stages[-1]
     vec = model.featureImportances.toArray()
-    pairs = sorted(zip(FEATURES, (float(v) for v in vec)), key=lambda p: (-p[1], p[0]))
+    names = [c.removesuffix(SCALED) for c in pipeline.stages[-2].getInputCols()]
+    pairs = sorted(zip(names, (float(v) for v in vec)), key=lambda p: (-p[1], p[0]))
     return [(i + 1, f, v) for i, (f, v) in enumerate(pairs[:top_n])]
 
 

@@ -8,12 +8,14 @@ collected; the caller decides where the result goes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import (clean, evaluate, features, ml, profile, results, scoring,
+from gridcast.operators import (backtest, clean, evaluate, features, ml, profile, results, scoring,
                                 season, sessions, standings, strategy, weekend)
-from gridcast.schemas import FEATURES
+from gridcast.schemas import FEATURES, PRE_RACE_FEATURES
 from gridcast.session import input_signature, shared_root, stored_stage
 from gridcast.sources.store import path_exists
 from gridcast.sources.tables import load
@@ -564,14 +566,19 @@ def _positions_report(t, scored: DataFrame) -> DataFrame:
         "predicted_rank", "actual_position", "error", "full_name", "name_acronym", "team_name")
 
 
-FORECAST_FORMS = ("weekend", "recent_means", "pooled")
+FORECAST_FORMS = ("pre_race", "weekend", "recent_means", "pooled")
 
 
-def forecast_rows(t, form: str = "weekend") -> DataFrame:
-    """Forecast rows of every meeting in one of three forms: weekend pace,
+def forecast_rows(t, form: str = "pre_race") -> DataFrame:
+    """Forecast rows of every meeting in one of four forms: what is known before
+    the race ('pre_race'); weekend pace,
     best grid, weather and recent form ('weekend'); practice and qualifying
     pace with recent feature means ('recent_means'); or pooled weekend
     features ('pooled')."""
+    names = results.attach_drivers(t.positions, t.drivers, t.sessions).select(
+        "driver_number", "full_name", "team_name")
+    if form == "pre_race":
+        return weekend.pre_race_inputs(t.sessions, t.drivers, t.laps, t.positions).join(names, "driver_number", "left")
     if form == "weekend":
         return weekend.forecast_inputs(t.sessions, t.drivers, t.laps, t.positions, t.weather,
                                        _features(t))
@@ -581,24 +588,36 @@ def forecast_rows(t, form: str = "weekend") -> DataFrame:
     if form == "pooled":
         pooled = weekend.pooled_weekend_features(t.sessions, t.laps, t.positions, t.weather,
                                                  t.pit_stops)
-        names = results.attach_drivers(t.positions, t.drivers, t.sessions).select(
-            "driver_number", "full_name", "team_name")
         return pooled.join(names, "driver_number", "left")
     raise ValueError(f"unknown forecast form {form!r}; expected one of {FORECAST_FORMS}")
 
 
+def forecast_backtest(spark: SparkSession, root: str, settings: ml.TrainSettings | None = None,
+                      folds: int = 5) -> DataFrame:
+    """Errors of forecasts in five later and later blocks of races, against the mean."""
+    t = load(spark, root)
+    return backtest.forecast_backtest(_features(t), t.sessions, settings, folds)
+
+
 def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None,
-                  form: str = "weekend", settings: ml.TrainSettings | None = None) -> DataFrame:
-    """Every meeting's field ranked from its forecast rows (``form``) and the
-    trained bundle: rows aligned to the model features (absent ones 0, nulls
-    the meeting median), scored through the whole bundle, ranked."""
+                  form: str = "pre_race", settings: ml.TrainSettings | None = None) -> DataFrame:
+    """Every meeting's field ranked from its forecast rows (``form``) by a trained
+    bundle. By default both rows and model use only what is known before the race; the
+    other forms are aligned to all features of the full model (absent ones 0, nulls
+    the meeting median) and say which ones they lack."""
     t = load(spark, root)
     rows = forecast_rows(t, form)
     if bundle_path is None:
+        settings = settings or ml.TrainSettings()
+        if form == "pre_race":
+            settings = replace(settings, features=PRE_RACE_FEATURES)
         pipeline = trained(t, settings).pipeline
     else:
         pipeline = ml.load_bundle(bundle_path)
-    aligned = weekend.align_features(rows)
+    if form == "pre_race":
+        aligned = rows.drop("full_name", "team_name").withColumn("zero_filled", F.array().cast("array<string>"))
+    else:
+        aligned = weekend.align_features(rows)
     scored = ml.score(pipeline, aligned)
     ranked = ml.rank_in_field(scored, part="meeting_key")
     names = rows.select("meeting_key", "driver_number", "full_name", "team_name")

@@ -78,5 +78,8 @@ FEATURES = (
     "num_pit_stops", "avg_pit_duration", "total_pit_time",
 )
 
+# Those known before the race starts: qualifying, and the form of driver and team.
+PRE_RACE_FEATURES = FEATURES[FEATURES.index("qualifying_position"):FEATURES.index("avg_air_temp")]
+
 KEYS = ("session_key", "driver_number")
 LABEL = "final_position"
