@@ -238,10 +238,15 @@ def pre_race_features(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
 
 
 def feature_matrix(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
-                   positions: DataFrame, weather: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Race entrants left-joined with the label and every feature part."""
+                   positions: DataFrame, weather: DataFrame, pit_stops: DataFrame,
+                   only: DataFrame | None = None) -> DataFrame:
+    """Race entrants left-joined with the label and every feature part. With ``only``
+    (session keys) just the rows of those races are built, from the history of all."""
     entrants = race_entrants(sessions, drivers, positions).select(S, D)
     races = race_sessions(sessions).select(S)
+    if only is not None:
+        races = races.join(only.select(S).distinct(), S, "left_semi")
+        entrants = entrants.join(races, S, "left_semi")
     # One aggregate of the position log serves the label and all history parts.
     finals = race_final_positions(sessions, positions)
     label = finals.select(S, D, F.col("last_position").alias("final_position"))
