@@ -15,13 +15,14 @@ order, late and repeated. Three kinds of streaming query keep up with them:
 Results must equal their batch twins whatever the arrival order, so there
 is no watermark and no state expiry: a leader may have a single position
 row for a whole race. State is bounded by running one query per set of live
-sessions. A micro-batch stores only the keys that it changed, in a folder of
-its own; ranking and totals are read from those folders in batch. Every query
-checkpoints, so a restart resumes without loss or double counting.
+sessions. A micro-batch stores only the keys that it changed, and from time to time
+the changes are merged (``ChangeLog``); ranking and totals are read from there in batch.
+Every query checkpoints, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,12 +46,62 @@ def source(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def _store_changes(path: str):
-    """A sink with one folder per micro-batch. A batch that runs again replaces its
-    own folder only, and readers never meet a table that is being rewritten."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
+#: Micro-batches after which stored changes are merged into one table.
+MERGE_EVERY = 50
+
+
+@dataclass
+class ChangeLog:
+    """Changes of a live query, in a number of folders that does not grow.
+
+    Batches come in rounds of ``every``. The first batch of a round merges the table and
+    the changes of the round before into a new table. There are folders for two
+    rounds, used in turn, so what is overwritten is never what readers of the last
+    round see. A batch that runs again writes the same folders with the same rows.
+    """
+
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    every: int = MERGE_EVERY
+
+    def _table(self, round_: int) -> str:
+        return f"{self.path}/merged={round_ % 2}"
+
+    def _changes(self, batch: int) -> str:
+        return f"{self.path}/changes={batch % (2 * self.every)}"
+
+    def write(self, changes: DataFrame, batch: int) -> None:
+        """Store the rows of micro-batch number ``batch``."""
+        spark, round_ = changes.sparkSession, batch // self.every
+        if batch % self.every == 0 and batch:
+            self._mark(spark, round_, None)
+            self.merge(self._read(spark, round_ - 1, batch - 1)).write.mode("overwrite").parquet(f"{self._table(round_)}/rows")
+        changes.write.mode("overwrite").parquet(self._changes(batch))
+        self._mark(spark, round_, batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All changes stored so far; keys that changed again may occur repeatedly."""
+        last = max((m for m in (self._marked(spark, r) for r in (0, 1)) if m is not None), default=None)
+        if last is None:
+            return spark.createDataFrame([], self.schema)
+        return self._read(spark, last // self.every, last)
+
+    def _read(self, spark: SparkSession, round_: int, last: int) -> DataFrame:
+        paths = [self._changes(b) for b in range(round_ * self.every, last + 1)]
+        if round_:
+            paths.append(f"{self._table(round_)}/rows")
+        return spark.read.schema(self.schema).parquet(*[p for p in paths if store.path_exists(spark, p)])
+
+    def _mark(self, spark: SparkSession, round_: int, batch: int | None) -> None:
+        """Note the last complete batch of a round; none while its table is rewritten."""
+        spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("overwrite").parquet(f"{self._table(round_)}/last")
+
+    def _marked(self, spark: SparkSession, round_: int) -> int | None:
+        path = f"{self._table(round_)}/last"
+        if not store.path_exists(spark, f"{path}/_SUCCESS"):
+            return None
+        return spark.read.schema("batch long").parquet(path).first().batch
 
 
 def _run(query_builder, checkpoint: str, once: bool, sink) -> StreamingQuery:
@@ -74,6 +125,16 @@ class LiveFolders:
     def result(self, name: str) -> str:
         return f"{self.base}/results/{name}"
 
+    def leaderboard(self) -> ChangeLog:
+        return ChangeLog(self.result("leaderboard"), f"{S} long, {D} long, latest struct<date:timestamp,position:int>",
+                         lambda rows: rows.groupBy(S, D).agg(F.max("latest").alias("latest")))
+
+    def lap_sets(self) -> ChangeLog:
+        return ChangeLog(self.result("lap_sets"), f"{S} long, {D} long, lap_number int")
+
+    def reading_sets(self) -> ChangeLog:
+        return ChangeLog(self.result("reading_sets"), f"{S} long, date timestamp")
+
     def snapshot(self, table: str) -> str:
         return f"{self.base}/snapshots/{table}"
 
@@ -82,21 +143,21 @@ def run_leaderboard(positions: DataFrame, folders: LiveFolders, once: bool = Tru
     """Latest non-null position per (session, driver), stored when it changes."""
     agg = positions.groupBy(S, D).agg(latest_non_null().alias("latest"))
     return _run(agg.writeStream.outputMode("update"), folders.checkpoint("leaderboard"), once,
-                _store_changes(folders.result("leaderboard")))
+                folders.leaderboard().write)
 
 
 def run_lap_sets(laps: DataFrame, folders: LiveFolders, once: bool = True) -> StreamingQuery:
     """Every (session, driver, lap number), stored when first seen."""
     new = laps.select(S, D, "lap_number").dropDuplicates()
     return _run(new.writeStream.outputMode("append"), folders.checkpoint("lap_sets"), once,
-                _store_changes(folders.result("lap_sets")))
+                folders.lap_sets().write)
 
 
 def run_reading_sets(weather: DataFrame, folders: LiveFolders, once: bool = True) -> StreamingQuery:
     """Every (session, reading time), stored when first seen."""
     new = weather.select(S, "date").dropDuplicates()
     return _run(new.writeStream.outputMode("append"), folders.checkpoint("reading_sets"), once,
-                _store_changes(folders.result("reading_sets")))
+                folders.reading_sets().write)
 
 
 def run_snapshots(stream: DataFrame, table: str, folders: LiveFolders,
@@ -113,7 +174,7 @@ def run_snapshots(stream: DataFrame, table: str, folders: LiveFolders,
 
 def latest_positions(spark: SparkSession, folders: LiveFolders) -> DataFrame:
     """(session, driver, latest) over all changes stored so far."""
-    changes = spark.read.parquet(folders.result("leaderboard"))
+    changes = folders.leaderboard().read(spark)
     return changes.groupBy(S, D).agg(F.max("latest").alias("latest"))
 
 
@@ -130,7 +191,7 @@ def leaderboard(spark: SparkSession, folders: LiveFolders, top: int = 10) -> Dat
 
 def lap_counts(spark: SparkSession, folders: LiveFolders) -> DataFrame:
     """(session, laps, drivers): distinct (driver, lap) and distinct drivers."""
-    drivers = spark.read.parquet(folders.result("lap_sets")).groupBy(S, D).agg(
+    drivers = folders.lap_sets().read(spark).groupBy(S, D).agg(
         F.count("lap_number").alias("laps"))
     return drivers.groupBy(S).agg(F.sum("laps").alias("laps"), F.count(F.lit(1)).alias("drivers"))
 
@@ -143,7 +204,7 @@ def session_summary(spark: SparkSession, folders: LiveFolders) -> DataFrame:
     board = latest_positions(spark, folders)
     leaders = board.groupBy(S).agg(
         F.min(F.when(F.col("latest.position") == 1, F.col(D))).alias("leader"))
-    readings = spark.read.parquet(folders.result("reading_sets")).groupBy(S).agg(
+    readings = folders.reading_sets().read(spark).groupBy(S).agg(
         F.count("date").alias("readings"))
     keys = counts.select(S).unionByName(board.select(S)).distinct()
     out = (keys.join(counts, S, "left").join(leaders, S, "left").join(readings, S, "left"))
