@@ -599,6 +599,12 @@ def forecast_backtest(spark: SparkSession, root: str, settings: ml.TrainSettings
     return backtest.forecast_backtest(_features(t), t.sessions, settings, folds)
 
 
+def finish_probabilities(spark: SparkSession, root: str, settings: ml.TrainSettings | None = None) -> DataFrame:
+    """Chances of a win, a podium and points for the drivers of the latest fifth of races."""
+    t = load(spark, root)
+    return backtest.finish_probabilities(_features(t), t.sessions, settings)
+
+
 def forecast_race(spark: SparkSession, root: str, bundle_path: str | None = None,
                   form: str = "pre_race", settings: ml.TrainSettings | None = None) -> DataFrame:
     """Every meeting's field ranked from its forecast rows (``form``) by a trained

@@ -70,3 +70,29 @@ def test_pre_race_rows_ignore_the_race_itself(spark, inputs):
     starters = F.col("driver_number").isin([r[0] for r in table])
     assert table and table == plain(known.where(starters).select(*columns).collect())
     assert table == plain(without.where(starters).select(*columns).collect())
+
+
+def test_chances_add_up_within_a_race(spark):
+    # Made-up forecasts: an even field, one far ahead, and races of one, three and ten.
+    fields = {1: [10.0] * 20, 2: [1.0] + [15.0] * 19, 3: [4.0], 4: [1.0, 2.0, 30.0], 5: [float(i) for i in range(10)]}
+    rows = spark.createDataFrame([(s, d, p) for s, ps in fields.items() for d, p in enumerate(ps)],
+                                 "session_key long, driver_number long, predicted double")
+    found = {}
+    for r in backtest.finish_chances(rows, F.lit(2.0)).collect():
+        chances = r.win_probability, r.podium_probability, r.points_probability
+        assert 0 <= chances[0] <= chances[1] <= chances[2] <= 1
+        found.setdefault(r.session_key, {})[r.driver_number] = chances
+    for s, field in found.items():
+        assert [sum(x) for x in zip(*field.values())] == pytest.approx([min(k, len(field)) for k in (1, 3, 10)], abs=1e-9)
+    assert found[1][0] == pytest.approx((1 / 20, 3 / 20, 10 / 20))
+    assert found[2][0][0] > 0.8 and found[5][0][0] > found[5][1][0] > found[5][9][0]
+
+
+def test_chances_of_the_latest_races(spark, inputs):
+    rows, sessions, _ = inputs
+    found = backtest.finish_probabilities(rows, sessions, FEW)
+    races = backtest.in_time_order(rows, sessions).select("session_key", "driver_number", "race_number", "final_position")
+    last = races.agg(F.max("race_number")).first()[0]
+    due = races.where(F.col("race_number") > last - -(-last // 5))
+    joined = found.join(due, ["session_key", "driver_number"]).collect()
+    assert len(joined) == found.count() == due.count()

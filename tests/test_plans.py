@@ -13,7 +13,8 @@ from gridcast.plans import jobs
 
 # Jobs that train a model while building their plan are covered elsewhere.
 TRAINING = {"train_random_forest", "train_boosted_trees", "train_position_model",
-            "feature_importance", "predict_races", "forecast_race", "forecast_backtest"}
+            "feature_importance", "predict_races", "forecast_race", "forecast_backtest",
+            "finish_probabilities"}
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and not name.startswith("_")
