@@ -45,9 +45,11 @@ def qualifying_session(sessions: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("date_start", S)).getField(S).alias("qualifying_key")))
 
 
-def best_valid_laps(laps: DataFrame) -> DataFrame:
-    """Per (meeting, driver): the best lap in (0, 200)."""
-    return valid_laps(laps).groupBy(M, D).agg(F.min("lap_duration").alias("best_lap"))
+def best_valid_laps(sessions: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per (meeting, driver): the best lap in (0, 200) in one of the meeting's sessions.
+    A lap belongs to its session's meeting, whatever its own row says."""
+    best = valid_laps(laps).groupBy(S, D).agg(F.min("lap_duration").alias("lap_duration"))
+    return best.join(sessions.select(S, M), S).groupBy(M, D).agg(F.min("lap_duration").alias("best_lap"))
 
 
 def rank_by_score(df: DataFrame, part: str = M, score: str = "score") -> Column:
@@ -86,7 +88,7 @@ def weekend_inputs(sessions: DataFrame, laps: DataFrame, positions: DataFrame,
     qualifying, field_size without one), best lap, season mean and quality
     (defaults 15 and 0 without season form)."""
     mt = meeting_years(sessions)
-    scored = best_valid_laps(laps)
+    scored = best_valid_laps(sessions, laps)
     q = qualifying_session(sessions)
     qpos = (final_positions(positions.join(q.select(F.col("qualifying_key").alias(S)), S,
                                            "left_semi"))
@@ -192,7 +194,7 @@ def adaptive_score(sessions: DataFrame, laps: DataFrame, positions: DataFrame,
     qr = qualifying_rank(sessions, laps).select(F.col(S).alias("qualifying_key"), D,
                                                 "qualifying_position")
     wk = (cand.where(F.col("branch") == "weekend")
-          .join(best_valid_laps(laps), [M, D])
+          .join(best_valid_laps(sessions, laps), [M, D])
           .join(q, M, "left")
           .join(qr, ["qualifying_key", D], "left"))
     wk = wk.withColumn("grid", F.when(F.col("qualifying_key").isNull(), F.lit(10))
@@ -238,7 +240,8 @@ def podium_confidence(scored: DataFrame, part: str = S) -> DataFrame:
 # meeting's 'Qualifying' session, season form.
 _WEEKEND_CTES = """
 mt AS (SELECT meeting_key, min(year) AS year FROM sessions GROUP BY meeting_key),
-scored AS (SELECT meeting_key, driver_number, min(lap_duration) AS best_lap FROM laps
+scored AS (SELECT s.meeting_key, l.driver_number, min(l.lap_duration) AS best_lap
+           FROM laps l JOIN sessions s ON s.session_key = l.session_key
            WHERE lap_duration > 0 AND lap_duration < 200 GROUP BY ALL),
 q AS (SELECT meeting_key, arg_min(session_key, (date_start, session_key)) AS qk
       FROM sessions WHERE session_name = 'Qualifying' GROUP BY meeting_key),

@@ -96,16 +96,16 @@ def meetings(sessions: DataFrame) -> DataFrame:
 def match_calendar(calendar: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each calendar row with the year's earliest meeting whose location holds
     the row's first word, case-blind (then the smaller key); has_data says
-    whether one matched. The calendar is one season's races, so it is
-    broadcast and each meeting probes only the rows of its own year."""
+    whether one matched. Each meeting probes only the rows of its own year, so a
+    calendar may hold several seasons."""
     mt = sessions.groupBy(M, "location", "year").agg(F.min("date_start").alias("start"))
     cal = calendar.select("location", "country", "date",
                           F.year("date").alias("year"),
                           F.lower(F.split("location", " ").getItem(0)).alias("word"))
-    pairs = mt.join(F.broadcast(cal.withColumnRenamed("location", "cal_location")), "year")
+    pairs = mt.join(cal.withColumnRenamed("location", "cal_location"), "year")
     pairs = pairs.where(F.lower(F.col("location")).contains(F.col("word")))
-    best = pairs.groupBy("cal_location").agg(F.min(F.struct("start", M)).getField(M).alias(M))
-    out = calendar.join(best.withColumnRenamed("cal_location", "location"), "location", "left")
+    best = pairs.groupBy("cal_location", "date").agg(F.min(F.struct("start", M)).getField(M).alias(M))
+    out = calendar.join(best.withColumnRenamed("cal_location", "location"), ["location", "date"], "left")
     return out.select("location", "country", "date", M,
                       F.col(M).isNotNull().alias("has_data"))
 
