@@ -2,8 +2,9 @@
 
 Each job takes a Spark session and the folder that holds the Parquet tables
 (``<root>/<table>.parquet``), reads only the tables it needs with their
-declared schemas, and returns the result as a lazy DataFrame. Nothing is
-collected; the caller decides where the result goes.
+declared schemas, and returns the result as a DataFrame; the caller decides where it
+goes. Most jobs are lazy. Those that take exact quantiles, train a model or store a
+stage run that part of their work at once.
 """
 
 from __future__ import annotations
