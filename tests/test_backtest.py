@@ -43,7 +43,9 @@ def test_later_races_change_no_earlier_fold(spark, inputs):
     changed = ordered.withColumn("final_position", F.when(F.col("race_number") == last, 21 - F.col("final_position"))
                                  .otherwise(F.col("final_position"))).drop("race_number")
     first, second = (backtest.forecast_backtest(x, sessions, FEW, folds=2).orderBy("fold").collect() for x in (rows, changed))
-    assert first[0] == second[0] and first[1] != second[1]
+    # Sums may add up in another order, which shows in the last digits.
+    assert tuple(first[0]) == pytest.approx(tuple(second[0]), rel=1e-9)
+    assert tuple(first[1]) != pytest.approx(tuple(second[1]), rel=1e-3)
 
 
 def test_too_few_races_are_an_error(spark, inputs):
