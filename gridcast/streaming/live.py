@@ -22,7 +22,6 @@ Every query checkpoints, so a restart resumes without loss or double counting.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast import schemas
 from gridcast.functions.columns import latest_non_null
 from gridcast.sources import store
+from gridcast.sources.store import ChangeLog
 
 S, D = "session_key", "driver_number"
 
@@ -46,64 +46,6 @@ def source(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-#: Micro-batches after which stored changes are merged into one table.
-MERGE_EVERY = 50
-
-
-@dataclass
-class ChangeLog:
-    """Changes of a live query, in a number of folders that does not grow.
-
-    Batches come in rounds of ``every``. The first batch of a round merges the table and
-    the changes of the round before into a new table. There are folders for two
-    rounds, used in turn, so what is overwritten is never what readers of the last
-    round see. A batch that runs again writes the same folders with the same rows.
-    """
-
-    path: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    every: int = MERGE_EVERY
-
-    def _table(self, round_: int) -> str:
-        return f"{self.path}/merged={round_ % 2}"
-
-    def _changes(self, batch: int) -> str:
-        return f"{self.path}/changes={batch % (2 * self.every)}"
-
-    def write(self, changes: DataFrame, batch: int) -> None:
-        """Store the rows of micro-batch number ``batch``."""
-        spark, round_ = changes.sparkSession, batch // self.every
-        if batch % self.every == 0 and batch:
-            self._mark(spark, round_, None)
-            self.merge(self._read(spark, round_ - 1, batch - 1)).write.mode("overwrite").parquet(f"{self._table(round_)}/rows")
-        changes.write.mode("overwrite").parquet(self._changes(batch))
-        self._mark(spark, round_, batch)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All changes stored so far; keys that changed again may occur repeatedly."""
-        last = max((m for m in (self._marked(spark, r) for r in (0, 1)) if m is not None), default=None)
-        if last is None:
-            return spark.createDataFrame([], self.schema)
-        return self._read(spark, last // self.every, last)
-
-    def _read(self, spark: SparkSession, round_: int, last: int) -> DataFrame:
-        paths = [self._changes(b) for b in range(round_ * self.every, last + 1)]
-        if round_:
-            paths.append(f"{self._table(round_)}/rows")
-        return spark.read.schema(self.schema).parquet(*[p for p in paths if store.path_exists(spark, p)])
-
-    def _mark(self, spark: SparkSession, round_: int, batch: int | None) -> None:
-        """Note the last complete batch of a round; none while its table is rewritten."""
-        spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("overwrite").parquet(f"{self._table(round_)}/last")
-
-    def _marked(self, spark: SparkSession, round_: int) -> int | None:
-        path = f"{self._table(round_)}/last"
-        if not store.path_exists(spark, f"{path}/_SUCCESS"):
-            return None
-        return spark.read.schema("batch long").parquet(path).first().batch
-
-
 def _run(query_builder, checkpoint: str, once: bool, sink) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(

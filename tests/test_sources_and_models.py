@@ -87,11 +87,13 @@ def test_session_files_with_unknown_columns_keep_their_rows(spark, scratch):
 
 
 def test_an_upsert_writes_one_file_for_a_small_session(spark, tables, scratch):
+    # Small sessions share files: neither files nor folders grow with the number of sessions.
     store.upsert_sessions(tables.laps.repartition(8), scratch, "laps")
-    folders = [files for at, _, files in os.walk(scratch) if "session_key=" in at]
+    folders = [files for _, _, files in os.walk(scratch)]
     written = sum(f.endswith(".parquet") for files in folders for f in files)
-    assert len(folders) == tables.laps.select("session_key").distinct().count()
-    assert written <= 1.1 * len(folders)
+    assert tables.laps.select("session_key").distinct().count() > 5
+    assert written == 2  # the rows, and the number of the batch
+    assert len(folders) <= 5
 
 
 def test_season_store_round_trip_and_rerun(spark, tables, scratch):
