@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gridcast.operators import scoring, sessions
-from gridcast.sources import store
+from gridcast.sources import payloads, store
 from test_cases import lap, session, table, ts
 
 
@@ -38,3 +38,14 @@ def test_a_lap_counts_for_the_meeting_of_its_session(spark):
     best = scoring.best_valid_laps(table(spark, "sessions", [session(1, 1, 1), session(2, 2, 2)]),
                                    table(spark, "laps", [lap(1, 7, 1, 90.0, m=1), lap(2, 7, 1, 80.0, m=1)]))
     assert sorted(tuple(r) for r in best.collect()) == [(1, 7, 90.0), (2, 7, 80.0)]
+
+
+def test_payloads_share_files(spark, tmp_path):
+    # Made-up laps of forty sessions.
+    laps = spark.createDataFrame([(s, 1, 4, n) for s in range(40) for n in (1, 2)],
+                                 "session_key long, meeting_key long, driver_number long, lap_number int")
+    payloads.land_records(laps.repartition(2), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.txt"))) <= 5
+    rows, rejects = payloads.read_payloads(spark, str(tmp_path), "laps")
+    assert sorted((r.session_key, r.lap_number) for r in rows.collect()) == [(s, n) for s in range(40) for n in (1, 2)]
+    assert rejects.count() == 0
