@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gridcast.operators import scoring, sessions
-from gridcast.sources import payloads, store
+from gridcast.sources import payloads, session_files, store
 from test_cases import lap, session, table, ts
 
 
@@ -49,3 +51,9 @@ def test_payloads_share_files(spark, tmp_path):
     rows, rejects = payloads.read_payloads(spark, str(tmp_path), "laps")
     assert sorted((r.session_key, r.lap_number) for r in rows.collect()) == [(s, n) for s in range(40) for n in (1, 2)]
     assert rejects.count() == 0
+
+
+def test_a_folder_without_session_files_is_an_error(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("date\n")
+    with pytest.raises(FileNotFoundError, match="weather_session"):
+        session_files.read_session_files(spark, str(tmp_path), "weather")
