@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from gridcast.sources import collection
+from gridcast.sources import collection, payloads
 
 
 def put(folder, table, session, text):
@@ -61,3 +61,31 @@ def test_a_repaired_file_clears_what_was_set_aside(spark, tmp_path):
 
 def test_nothing_landed(spark, tmp_path):
     assert collection.collect_files(spark, str(tmp_path / "none"), str(tmp_path / "store")).count() == 0
+
+
+def test_files_in_bundles_are_collected_like_separate_ones(spark, tmp_path):
+    # Made up: a good file, one with a wrong type, and an error page.
+    texts = {1: json.dumps([lap(1, 1)]), 2: json.dumps([lap(2, 1), lap(2, 2, "n/a")]), 3: "Bad\nGateway"}
+    for session, text in texts.items():
+        put(tmp_path / "files", "laps", session, text)
+    payloads.land_files(spark.createDataFrame([(f"session_key={k}/part.txt", v) for k, v in texts.items()], "file_path string, value string"),
+                        str(tmp_path / "bundled" / "laps"))
+    found = [sorted(collection.collect_files(spark, str(tmp_path / form), str(tmp_path / f"store-{form}")).collect()) for form in ("files", "bundled")]
+    assert found[0] == found[1] and len(found[0]) == 3
+    assert {r.record for r in collection.read_rejected(spark, str(tmp_path / "store-bundled")).where("session_key = 3").collect()} == {"Bad\nGateway"}
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for session in range(40):
+        put(tmp_path, "laps", session, "[]")
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.get(payloads.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        with payloads.few_listing_tasks(spark):
+            assert int(spark.conf.get(payloads.LISTING_TASKS)) == 4 * spark.sparkContext.defaultParallelism
+        payloads.parse_records(spark, str(tmp_path / "laps"), "laps")
+        tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+        assert max(tasks, default=0) <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert spark.conf.get(payloads.LISTING_TASKS) == before
