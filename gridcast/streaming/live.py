@@ -4,7 +4,7 @@ Laps, positions and weather arrive as files in landing folders, in any
 order, late and repeated. Three kinds of streaming query keep up with them:
 
 * snapshots: each micro-batch's rows replace the stored rows of the sessions
-  it contains (``store.upsert_sessions``), as a poller that refetches whole
+  it contains (``store.store_sessions``), as a poller that refetches whole
   sessions would;
 * leaderboard: per (session, driver) the latest non-null position by event
   time, a ``max`` of (date, position) structs, which is order-independent;
@@ -23,7 +23,10 @@ Every query checkpoints, so a restart resumes without loss or double counting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,7 +111,7 @@ def run_snapshots(stream: DataFrame, table: str, folders: LiveFolders,
     path = folders.snapshot(table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_sessions(batch, path, table)
+        store.store_sessions(batch, path, table)
 
     return _run(stream.writeStream.outputMode("append"), folders.checkpoint(f"snapshot_{table}"),
                 once, upsert)
@@ -158,15 +161,18 @@ def session_summary(spark: SparkSession, folders: LiveFolders) -> DataFrame:
 def monitor(spark: SparkSession, landing: dict[str, str], folders: LiveFolders,
             once: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start (or, with ``once``, run to the end of what has landed) every live
-    query over the landing folders of laps, positions and weather. Returns the
-    queries, to watch or stop them."""
+    query over the landing folders of laps, positions and weather. They run side by
+    side, as each waits for its own checkpoints and small jobs most of the time.
+    Returns the queries, to watch or stop them."""
     laps = source(spark, landing["laps"], "laps", files_per_trigger)
     positions = source(spark, landing["positions"], "positions", files_per_trigger)
     weather = source(spark, landing["weather"], "weather", files_per_trigger)
     streams = {"laps": laps, "positions": positions, "weather": weather}
-    return [*(run_snapshots(stream, table, folders, once) for table, stream in streams.items()),
-            run_lap_sets(laps, folders, once), run_leaderboard(positions, folders, once),
-            run_reading_sets(weather, folders, once)]
+    runs = [*(partial(run_snapshots, stream, table, folders, once) for table, stream in streams.items()),
+            partial(run_lap_sets, laps, folders, once), partial(run_leaderboard, positions, folders, once),
+            partial(run_reading_sets, weather, folders, once)]
+    with ThreadPool(len(runs)) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda run: run()), runs)
 
 
 LIVE_LEADERBOARD_SQL = """

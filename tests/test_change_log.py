@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from gridcast import schemas
+from gridcast.sources import store
+from gridcast.streaming import live
 from gridcast.streaming.live import ChangeLog
 
 
@@ -43,3 +47,13 @@ def test_a_merge_that_fails_leaves_the_last_round_readable(spark, tmp_path):
     assert values(spark, log(tmp_path)) == {0: 1, 1: 1, 2: 1}
     log(tmp_path).write(spark.createDataFrame([(3, 1)], "k long, v long"), 3)
     assert values(spark, log(tmp_path)) == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_snapshots_do_not_read_back_what_is_stored(spark, tmp_path, monkeypatch):
+    laps = [{"session_key": 1, "driver_number": 4, "lap_number": n} for n in (1, 2, 3)]
+    spark.createDataFrame(laps, schemas.TABLES["laps"]).write.parquet(str(tmp_path / "landed"))
+    folders = live.LiveFolders(str(tmp_path / "state"))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read_landing", lambda *_: pytest.fail("read the store"))
+        live.run_snapshots(live.source(spark, str(tmp_path / "landed"), "laps"), "laps", folders)
+    assert store.read_landing(spark, folders.snapshot("laps"), "laps").count() == 3
