@@ -57,3 +57,15 @@ def test_snapshots_do_not_read_back_what_is_stored(spark, tmp_path, monkeypatch)
         patch.setattr(store, "read_landing", lambda *_: pytest.fail("read the store"))
         live.run_snapshots(live.source(spark, str(tmp_path / "landed"), "laps"), "laps", folders)
     assert store.read_landing(spark, folders.snapshot("laps"), "laps").count() == 3
+
+
+def test_a_backlog_does_not_read_back_what_it_stores(spark, tmp_path, monkeypatch):
+    held = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in ("laps", "positions")}
+    sessions = spark.createDataFrame([{"session_key": 1, "session_name": "Race", "location": "Port"}], schemas.TABLES["sessions"])
+    laps = spark.createDataFrame([{"session_key": 1, "driver_number": 4, "lap_number": 1}], schemas.TABLES["laps"])
+    stores = {n: str(tmp_path / n) for n in held}
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read_landing", lambda *_: pytest.fail("read the store"))
+        status, _ = store.ingest_backlog(sessions, "port", held, held | {"laps": laps}, stores)
+    assert [r.status for r in status.collect()] == ["loaded"]
+    assert store.read_landing(spark, stores["laps"], "laps").count() == 1
