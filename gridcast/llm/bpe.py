@@ -26,8 +26,9 @@ from gridcast.llm.text import SPACES, chunks, pieces, with_columns
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+"
                  rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
-#: Encoded pieces, and token pairs, that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Encoded pieces that a worker remembers before it starts afresh, and half the token pairs.
+#: Workers keep this memory while they do other work.
+REMEMBERED = 200_000
 
 
 class Vocabulary:
