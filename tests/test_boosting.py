@@ -47,3 +47,19 @@ def test_quantiles_end_the_bins_of_a_feature_with_many_values():
     values = np.arange(10_000.0)[:, None]
     halves = [(len(v), boosting.marks(v)) for v in (values[:2500], values[2500:])]
     assert boosting.cut_points(halves)[0] == pytest.approx(np.arange(1, 32) * 10_000 / 32, abs=80)
+
+
+def test_few_tasks_share_a_level_and_none_has_too_many_rows():
+    assert [boosting.partitions(n, ml.BoostedTrees()) for n in (400_000, 1_500_000, 40_000_000)] == [1, 8, 100]
+
+
+def test_rows_go_down_a_growing_tree_one_level_at_a_time():
+    import numpy as np
+
+    # Made-up rows: three features of eight bins.
+    rng, settings = np.random.default_rng(1), ml.BoostedTrees(max_depth=5)
+    bins, labels = rng.integers(0, 8, (3, 500)).astype(np.uint8), rng.random(500)
+    rows, fresh = (boosting.Rows(0, bins, labels, np.zeros(500)) for _ in range(2))
+    tree = boosting.grow(0, settings, lambda find: find(rows))
+    fresh.follow(0, tree, settings)
+    assert tree.size > 31 and (rows.at == fresh.at).all() and (tree.left[rows.at] < 0).all()
